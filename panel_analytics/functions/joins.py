@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Size checks already made in this process: (application id, plan hash, limit) -> fits.
+_checked: dict[tuple[str, int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so Spark plans a shuffle join (and adaptive execution may still
-    broadcast it once it has measured the real size).
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan and
+    session. A larger side is returned unhinted, so Spark plans a shuffle join
+    (and adaptive execution may still broadcast it once it has measured the
+    real size).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    fits = _checked.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = fits
+    return F.broadcast(df) if fits else df

@@ -15,20 +15,30 @@ from ..operators.panel import COUNTRY_HEADER, SERIES_HEADER, country_keys, is_va
 
 SERIES_KEY = ["countrycode", "indicatorcode"]
 
-# Rank error allowed to approximate percentiles: 1 / accuracy of the group size.
-PERCENTILE_ACCURACY = 10_000
+# Rank error allowed to approximate percentiles: 1 / accuracy of the group size,
+# ten times tighter than the 1% the reports promise.
+PERCENTILE_ACCURACY = 1_000
+
+
+def _coverage(panel: DataFrame, by: str, other: str, n_name: str) -> DataFrame:
+    """Two-level aggregation: per (by, other) first, then per ``by``.
+
+    Counting the distinct ``other`` this way needs no row expansion, and the
+    first level runs on the (country, indicator) partitioning of the panel.
+    """
+    per_series = panel.groupBy(*SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("lo"), F.max("year").alias("hi"))
+    return per_series.groupBy(by).agg(
+        F.count(F.lit(1)).alias(n_name), F.sum("n").alias("n_obs"),
+        F.min("lo").alias("first_year"), F.max("hi").alias("last_year"))
 
 
 def series_coverage(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("indicatorcode").agg(
-        F.count_distinct("countrycode").alias("n_countries"), F.count(F.lit(1)).alias("n_obs"),
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return _coverage(panel, "indicatorcode", "countrycode", "n_countries")
 
 
 def country_coverage(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("countrycode").agg(
-        F.count_distinct("indicatorcode").alias("n_series"), F.count(F.lit(1)).alias("n_obs"),
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return _coverage(panel, "countrycode", "indicatorcode", "n_series")
 
 
 def latest_values(panel: DataFrame) -> DataFrame:
@@ -143,7 +153,13 @@ def missing_value_report(indicators: DataFrame, country: DataFrame) -> DataFrame
 def duplicate_key_report(indicators: DataFrame) -> DataFrame:
     """Keys held by more than one raw row (NULL parts equal): exact repeats and value spread."""
     key = ["countrycode", "indicatorcode", "year"]
-    whole = indicators.groupBy(*indicators.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Narrow to repeated keys first: only the three key columns are shuffled for
+    # the full table; whole rows are shuffled for the few repeated keys only.
+    repeated = (indicators.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key]))
+    cond = [indicators[k].eqNullSafe(F.col(f"_{k}")) for k in key]
+    candidates = indicators.join(repeated, cond, "left_semi")
+    whole = candidates.groupBy(*indicators.columns).agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     valid = is_value(v)
     return whole.groupBy(*key).agg(

@@ -73,12 +73,12 @@ def export_ordered_extract(spark: SparkSession, base: str, out: str) -> DataFram
 
 def series_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Countries, observations and year span of each indicator."""
-    return reports.series_coverage(_panel(spark, base))
+    return reports.series_coverage(_panel(spark, base, by_series=True))
 
 
 def country_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Indicators, observations and year span of each country."""
-    return reports.country_coverage(_panel(spark, base))
+    return reports.country_coverage(_panel(spark, base, by_series=True))
 
 
 def latest_values(spark: SparkSession, base: str) -> DataFrame:

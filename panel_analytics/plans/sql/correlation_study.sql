@@ -1,3 +1,4 @@
+-- NaN is tested through its text form: DuckDB folds isnan() away using Parquet statistics.
 -- Correlation study, stated by brute force: an explicit zero-filled grid of
 -- (case, country, year, code) and a self-join of target and predictor cells.
 -- Views: indicators, country.
@@ -20,7 +21,7 @@ keys AS (
 obs AS (
     SELECT countrycode, indicatorcode, year, avg(value) AS value
     FROM indicators
-    WHERE year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+    WHERE year IS NOT NULL AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) = 'nan')
       AND countrycode IN (SELECT countrycode FROM keys)
     GROUP BY countrycode, indicatorcode, year),
 co AS (
