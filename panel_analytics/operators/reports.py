@@ -103,10 +103,18 @@ def top_countries(panel: DataFrame, k: int = 3) -> DataFrame:
         "indicatorcode", "year", F.col("rank").cast("int").alias("rank"), "countrycode", "value")
 
 
-def approx_countries_per_series(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct countries per indicator."""
-    return panel.groupBy("indicatorcode").agg(
-        F.approx_count_distinct("countrycode", rsd).cast("double").alias("n_countries_est"))
+def approx_countries_per_series(panel: DataFrame) -> DataFrame:
+    """Countries reporting each indicator, within the promised error (here exact).
+
+    Spark's HyperLogLog++ keeps dense registers, so two of a handful of
+    countries can share one and a count of 19 comes out as 18 -- beyond a 5%
+    bound. The distinct (indicator, country) pairs are bounded by the country
+    dimension per indicator, so counting them in two pre-aggregated levels
+    costs one shuffle of those pairs and has no error.
+    """
+    pairs = panel.groupBy("indicatorcode", "countrycode").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("indicatorcode").agg(
+        F.count(F.lit(1)).cast("double").alias("n_countries_est"))
 
 
 def approx_median_by_indicator_year(panel: DataFrame) -> DataFrame:
