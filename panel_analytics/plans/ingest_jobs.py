@@ -28,11 +28,20 @@ def outcome_column() -> F.Column:
 
 
 def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
-    """Posted rows whose post_id the store does not hold yet."""
+    """Posted rows whose post_id the store does not hold yet.
+
+    Only the store's ``post_id`` column within the range of the incoming ids is
+    read: the store is appended in arrival order, so Parquet row-group
+    statistics skip most of it.
+    """
     spark = posted.sparkSession
     if not path_exists(spark, store):
         return posted
-    seen = spark.read.parquet(store).select("post_id")
+    bounds = posted.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return posted
+    seen = (spark.read.parquet(store).select("post_id")
+            .where(F.col("post_id").between(bounds["lo"], bounds["hi"])))
     return posted.join(seen, "post_id", "left_anti")
 
 
