@@ -13,12 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import (catalog_jobs, correlation_jobs, export_jobs, ingest_jobs, regression_jobs,
-                    report_jobs)
+from .plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs, ingest_jobs,
+                    regression_jobs, report_jobs)
 from .session import build_session
 from .streaming import observations, studies, traffic
 
-JOB_MODULES = (correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
+JOB_MODULES = (audit_jobs, correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
                export_jobs, observations, traffic, studies)
 
 
