@@ -112,3 +112,50 @@ def test_study_matches_numpy(spark, medium):
     merged = got.merge(expected, on=["country", "year"], how="outer")
     assert len(merged) == len(got) == len(expected) > 0
     np.testing.assert_allclose(merged.prediction, merged.expected, rtol=1e-7, atol=1e-6)
+
+
+def test_per_region_fit_matches_numpy(spark, medium):
+    from panel_analytics.functions.codes import column_name
+    from panel_analytics.operators.panel import region_countries
+    indicators = read_table(spark, medium, "indicators")
+    country = read_table(spark, medium, "country")
+    regions = region_countries(country, any_region=True)
+    train, _ = rj.training_rows(indicators, country, REGRESSION, regions, ("region",))
+    pdf = train.toPandas()
+    feats = [column_name(f) for f in REGRESSION.distinct_features]
+    label = column_name(REGRESSION.label)
+    got = rj.regression_per_region(spark, medium).toPandas()
+    for region, rows in pdf.groupby("region"):
+        design = np.column_stack([np.ones(len(rows)), rows[feats].to_numpy()])
+        fitted = got[got.region == region].set_index("term")
+        if len(rows) < 7 or np.linalg.matrix_rank(design) < 7:
+            assert fitted.empty
+            continue
+        beta, *_ = np.linalg.lstsq(design, rows[label].to_numpy(), rcond=None)
+        assert (fitted.n_rows == len(rows)).all()
+        terms = ["intercept", *REGRESSION.distinct_features]
+        np.testing.assert_allclose(fitted.loc[terms, "coefficient"].to_numpy(), beta,
+                                   rtol=1e-6, atol=1e-6 * np.abs(beta).max())
+
+
+def test_holdout_residuals_match_direct_computation(spark, medium):
+    got = rj.regression_holdout_evaluation(spark, medium).toPandas().set_index("year")
+    spec = RegressionSpec(train_years=tuple(y for y in REGRESSION.train_years if y < 2004))
+    indicators = read_table(spark, medium, "indicators")
+    country = read_table(spark, medium, "country")
+    train, means = rj.training_rows(indicators, country, spec)
+    coef = rj.fit_study(train, spec)
+    scored = reg.predict(rj.scoring_rows(indicators, country, means, spec), coef,
+                         rj.feature_columns(spec)).toPandas()
+    ind = indicators.toPandas()
+    keys = set(country.toPandas().countrycode) - {"CountryCode"}
+    lab = ind[(ind.indicatorcode == spec.label) & ind.countrycode.isin(keys) & ind.value.notna()
+              & ind.year.notna()]
+    lab = lab[~np.isnan(lab.value)].groupby(["countrycode", "year"]).value.mean().reset_index()
+    m = scored.merge(lab, on=["countrycode", "year"])
+    m["res"] = m.value - m.prediction
+    for year, g in m.groupby("year"):
+        row = got.loc[year]
+        assert row.n == len(g)
+        assert row.rmse == pytest.approx(np.sqrt((g.res ** 2).mean()), rel=1e-9)
+        assert row.bias == pytest.approx(g.res.mean(), rel=1e-9, abs=1e-6)
