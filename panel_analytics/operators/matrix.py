@@ -76,23 +76,27 @@ def stack_years(matrix: DataFrame, years: Sequence[int]) -> DataFrame:
     return matrix.join(F.broadcast(listed), "year")
 
 
-def _group_key(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group:
-        return df, list(group)
-    return df.withColumn("_all", F.lit(0)), ["_all"]
-
-
 def column_means(df: DataFrame, names: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Per group (or overall), the mean of each column over its non-NULL cells."""
-    keyed, keys = _group_key(df, group)
-    return keyed.groupBy(*keys).agg(*[F.avg(n).alias(f"_mean_{n}") for n in names])
+    """Per group (or overall: one row), the mean of each column over its non-NULL cells."""
+    aggs = [F.avg(n).alias(f"_mean_{n}") for n in names]
+    return df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
 
 
 def fill_with_means(df: DataFrame, means: DataFrame, names: Sequence[str],
                     group: Sequence[str] = ()) -> DataFrame:
-    """Replace NULLs in ``names`` by the matching mean row (one per group, broadcast)."""
-    keyed, keys = _group_key(df, group)
-    joined = keyed.join(F.broadcast(means), keys, "left")
-    out = [F.coalesce(F.col(n), F.col(f"_mean_{n}")).alias(n) if n in names else F.col(n)
+    """Replace NULLs in ``names`` by the group's mean (or the overall mean).
+
+    Per-group means (one row per group) are broadcast and joined on the group;
+    overall means are one struct-valued scalar subquery, computed once.
+    """
+    if group:
+        joined = df.join(F.broadcast(means), list(group), "left")
+        mean = {n: F.col(f"_mean_{n}") for n in names}
+    else:
+        # Projected once as a column, so the subquery runs once for all fields.
+        row = means.select(F.struct(*[f"_mean_{n}" for n in names]).alias("m")).scalar()
+        joined = df.select("*", row.alias("_means"))
+        mean = {n: F.col("_means").getField(f"_mean_{n}") for n in names}
+    out = [F.coalesce(F.col(n), mean[n]).alias(n) if n in names else F.col(n)
            for n in df.columns]
     return joined.select(*out)

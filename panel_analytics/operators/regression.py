@@ -106,15 +106,23 @@ def coefficient_row(coefficients: DataFrame, features: Sequence[str],
 
 def predict(rows: DataFrame, coefficients: DataFrame, features: Sequence[str],
             group: Sequence[str] = (), output: str = "prediction") -> DataFrame:
-    """Add ``intercept + sum(b_i * x_i)``, unrounded and unclipped, to every row."""
+    """Add ``intercept + sum(b_i * x_i)``, unrounded and unclipped, to every row.
+
+    Per-group coefficients (one row per model) are broadcast and joined on the
+    group; a single model's coefficients are one scalar subquery.
+    """
     features = list(dict.fromkeys(features))
-    # One row per group: bounded by the number of models.
-    coef = F.broadcast(coefficient_row(coefficients, features, group))
+    terms = [INTERCEPT, *features]
+    coef_row = coefficient_row(coefficients, features, group)
     if group:
-        joined = rows.join(coef, list(group))
+        joined = rows.join(F.broadcast(coef_row), list(group))
+        b = {t: F.col(f"_b_{t}") for t in terms}
     else:
-        joined = rows.withColumn("_all", F.lit(0)).join(coef.withColumn("_all", F.lit(0)), "_all")
-    value = F.col(f"_b_{INTERCEPT}")
+        # Projected once as a column, so the subquery runs once for all terms.
+        row = coef_row.select(F.struct(*[f"_b_{t}" for t in terms]).alias("b")).scalar()
+        joined = rows.select("*", row.alias("_coef"))
+        b = {t: F.col("_coef").getField(f"_b_{t}") for t in terms}
+    value = b[INTERCEPT]
     for f in features:
-        value = value + F.col(f"_b_{f}") * F.col(f)
+        value = value + b[f] * F.col(f)
     return joined.select(*rows.columns, value.alias(output))

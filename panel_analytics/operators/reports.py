@@ -137,11 +137,8 @@ def hot_country_share(indicators: DataFrame) -> DataFrame:
     single task with its raw rows.
     """
     counts = indicators.groupBy("countrycode").agg(F.count(F.lit(1)).alias("n_rows"))
-    # One row: the table's row count, keyed to every count row.
-    total = counts.agg(F.sum("n_rows").alias("_total")).withColumn("_k", F.lit(0))
-    joined = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-    return joined.select("countrycode", "n_rows",
-                         (F.col("n_rows") / F.col("_total")).alias("share"))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    return counts.select("countrycode", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
 def missing_value_report(indicators: DataFrame, country: DataFrame) -> DataFrame:
