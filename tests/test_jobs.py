@@ -84,3 +84,25 @@ def test_json_records_keep_order_and_nulls(spark, small, scratch):
                for d in lines)
     assert all(d["correlationvalue"] is None or isinstance(d["correlationvalue"], str)
                for d in lines)
+
+
+def test_ordered_extract_csv_keeps_order(spark, small, scratch):
+    out = os.path.join(scratch, "extract")
+    rows = report_jobs.export_ordered_extract(spark, small, out)
+    files = sorted(glob.glob(os.path.join(out, "part-*.csv")))
+    lines = [line.rstrip("\n").split(",") for f in files for line in list(open(f))[1:]]
+    assert len(lines) == rows.count()
+    keys = [(c, i, int(y) if y else 10**6) for c, i, y, _ in lines]
+    assert keys == sorted(keys)
+
+
+def test_merged_panel_versions_are_reproducible(spark, small, scratch):
+    from panel_analytics.plans import ingest_jobs
+    root = os.path.join(scratch, "panel")
+    first = ingest_jobs.publish_merged_panel(spark, small, root)
+    second = ingest_jobs.publish_merged_panel(spark, small, root)
+    assert first.endswith("version=1") and second.endswith("version=2")
+    a, b = spark.read.parquet(first), spark.read.parquet(second)
+    assert_same_rows(a.columns, a.collect(), b.columns, b.collect())
+    sources = {r.source for r in a.select("source").distinct().collect()}
+    assert sources == {"panel", "posted"}
