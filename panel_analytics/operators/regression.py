@@ -93,6 +93,29 @@ def fit_ols(df: DataFrame, label: str, features: Sequence[str], group: Sequence[
     return solved.select(*group, names.alias("term"), "coefficient", "n_rows")
 
 
+def assemble_features(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
+    """Pack the feature columns into one MLlib vector column (rows with a NULL feature fail)."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(dict.fromkeys(features)), outputCol=output).transform(df)
+
+
+def fit_mllib(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """The same least-squares fit through MLlib's ``LinearRegression`` (normal equations).
+
+    Returns (term, coefficient) like ``fit_ols``. MLlib aggregates the same
+    moments on the executors and solves on the driver; this path keeps the
+    vector-based API available for pipelines that expect a model object.
+    """
+    from pyspark.ml.regression import LinearRegression
+    features = list(dict.fromkeys(features))
+    model = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
+                             regParam=0.0, fitIntercept=True, standardization=False).fit(
+        assemble_features(df.select(label, *features), features))
+    rows = [(INTERCEPT, float(model.intercept))] + [
+        (f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
+    return df.sparkSession.createDataFrame(rows, "term string, coefficient double")
+
+
 def coefficient_row(coefficients: DataFrame, features: Sequence[str],
                     group: Sequence[str] = ()) -> DataFrame:
     """One row per group with column ``_b_<term>`` per term, for joining to rows to score."""

@@ -159,3 +159,28 @@ def test_holdout_residuals_match_direct_computation(spark, medium):
         assert row.n == len(g)
         assert row.rmse == pytest.approx(np.sqrt((g.res ** 2).mean()), rel=1e-9)
         assert row.bias == pytest.approx(g.res.mean(), rel=1e-9, abs=1e-6)
+
+
+def test_moment_fit_agrees_with_mllib(spark, medium):
+    from panel_analytics.functions.codes import column_name
+    train, _ = rj.training_rows(read_table(spark, medium, "indicators"),
+                                read_table(spark, medium, "country"))
+    feats = [column_name(f) for f in REGRESSION.distinct_features]
+    label = column_name(REGRESSION.label)
+    ours = {r.term: r.coefficient for r in reg.fit_ols(train, label, feats).collect()}
+    mllib = {r.term: r.coefficient for r in reg.fit_mllib(train, label, feats).collect()}
+    assert set(ours) == set(mllib)
+    for term, value in ours.items():
+        assert value == pytest.approx(mllib[term], rel=1e-6, abs=1e-6)
+
+
+def test_countries_reporting_and_present_indicators(spark):
+    from panel_analytics.operators import correlation as corr_ops
+    panel = spark.createDataFrame([("AAA", "T.X", 2000, 1.0), ("BBB", "P.A", 2000, 2.0),
+                                   ("CCC", "T.X", 2001, 3.0), ("AAA", "P.A", 2001, 4.0)],
+                                  "countrycode string, indicatorcode string, year int, value double")
+    countries = spark.createDataFrame([("AAA",), ("BBB",)], "countrycode string")
+    assert [r.countrycode for r in corr_ops.countries_reporting(panel, countries, "T.X").collect()] == ["AAA"]
+    present = corr_ops.present_indicators(panel, ["countrycode"]).collect()
+    assert sorted((r.countrycode, r.indicatorcode) for r in present) == [
+        ("AAA", "P.A"), ("AAA", "T.X"), ("BBB", "P.A"), ("CCC", "T.X")]
