@@ -43,13 +43,17 @@ def build_session(master: str | None = None, app_name: str = "panel-analytics",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local test run) a fresh folder is created and registered.
+    It is read from ``spark.checkpoint.dir``. Only a local session without one
+    (a test run on one machine) gets a fresh temporary folder; on a cluster the
+    setting must name shared storage, since executors on other machines read
+    and write there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="panel-analytics-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
