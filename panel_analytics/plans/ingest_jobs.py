@@ -46,8 +46,13 @@ def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
 
 
 def ingest_posts(posted: DataFrame, store: str) -> DataFrame:
-    """Decide every new post_id once and append the outcomes to the store in one job."""
-    fresh = ingest.posted_outcomes(unseen_posts(posted, store), keep=("received_at",))
+    """Decide every new post_id once and append the outcomes to the store in one job.
+
+    Copies are dropped first (each task collapses its own copies before the
+    shuffle), so even a post retried very many times reaches the join once.
+    """
+    once = posted.dropDuplicates(["post_id"])
+    fresh = ingest.outcomes_of_rows(unseen_posts(once, store), keep=("received_at",))
     rows = fresh.select(*STORE_COLUMNS, outcome_column().alias("outcome"))
     append_table(rows, store, partition_by=["outcome"])
     return fresh

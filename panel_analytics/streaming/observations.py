@@ -53,38 +53,38 @@ def append_observations_stream(spark: SparkSession, base: str, work: str | None
 
 
 def start_hourly_counts(spark: SparkSession, base: str, out: str, checkpoint: str,
-                        available_now: bool = True) -> list:
-    """Two stateful queries: rows per hour, and distinct posts per hour by outcome."""
+                        available_now: bool = True):
+    """One stateful aggregation per (hour, post_id): copies and the post's outcome.
+
+    Copies are counted, not deduplicated, so each task pre-aggregates them
+    before the shuffle, however many copies a post has. State per hour is
+    dropped once the watermark passes it. Rows go to a changelog; the hourly
+    counts are its rollup (``read_hourly_counts``).
+    """
     source = stream_table(spark, base, "posted_observations")
     rows = (ingest.outcomes_of_rows(source, keep=("received_at",))
             .withWatermark("received_at", POST_LATENESS))
-    hour = F.window("received_at", "1 hour")
-    all_rows = rows.groupBy(hour).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.col("window.start").alias("window_start"), "n_rows")
-    posts = (rows.dropDuplicatesWithinWatermark(["post_id"]).groupBy(hour).agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("n_accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("n_rejected"))
-        .select(F.col("window.start").alias("window_start"), "n_posts", "n_accepted",
-                "n_rejected"))
-    return [_start(all_rows, changelog_writer(f"{out}/rows"), f"{checkpoint}/rows",
-                   available_now=available_now),
-            _start(posts, changelog_writer(f"{out}/posts"), f"{checkpoint}/posts",
-                   available_now=available_now)]
+    per_post = (rows.groupBy(F.window("received_at", "1 hour"), "post_id")
+                .agg(F.count(F.lit(1)).alias("copies"),
+                     F.max(F.col("reason").isNull()).alias("accepted"))
+                .select(F.col("window.start").alias("window_start"), "post_id", "copies",
+                        "accepted"))
+    return _start(per_post, changelog_writer(out), checkpoint, available_now=available_now)
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    posts = read_latest(spark, f"{out}/posts", ["window_start"])
-    rows = read_latest(spark, f"{out}/rows", ["window_start"])
-    return posts.join(rows, "window_start").select(
-        "window_start", "n_posts", "n_accepted", "n_rejected", "n_rows")
+    posts = read_latest(spark, out, ["window_start", "post_id"])
+    return posts.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(F.col("accepted"), F.lit(1))).alias("n_accepted"),
+        F.count(F.when(~F.col("accepted"), F.lit(1))).alias("n_rejected"),
+        F.sum("copies").alias("n_rows"))
 
 
 def posted_observations_hourly(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Hourly posts by outcome, each post counted once, computed continuously."""
+    """Hourly posts by outcome, each post counted once, maintained by a stream."""
     work = work or fresh_path(spark, "hourly-posts")
-    for query in start_hourly_counts(spark, base, f"{work}/out", f"{work}/checkpoint"):
-        run_to_end(query)
+    run_to_end(start_hourly_counts(spark, base, f"{work}/out", f"{work}/checkpoint"))
     return read_hourly_counts(spark, f"{work}/out")
 
 
