@@ -72,3 +72,64 @@ def stored_prediction_error(spark: SparkSession, base: str) -> DataFrame:
     """Error of stored predictions against the observed values of the same country and year."""
     return prediction_error(read_table(spark, base, "regression_result"),
                             read_table(spark, base, "indicators"), read_table(spark, base, "country"))
+
+
+def name_conflicts(indicators: DataFrame, country: DataFrame) -> DataFrame:
+    """Country names in observation rows that differ from the country table's short name.
+
+    Counted per (code, name as stored) first -- each task pre-aggregates, so a
+    dominant country is a single row before any join -- then compared with the
+    dimension. ``kind``: empty, case, space, case_and_space, other.
+    """
+    names = indicators.groupBy("countrycode", "countryname").agg(F.count(F.lit(1)).alias("n_rows"))
+    dim = bounded_broadcast(country.select("countrycode", "shortname").dropDuplicates(["countrycode"]))
+    joined = names.join(dim, "countrycode")
+    name, short = F.col("countryname"), F.col("shortname")
+    kind = (F.when(name.isNull() | (name == ""), F.lit("empty"))
+            .when(F.lower(name) == F.lower(short), F.lit("case"))
+            .when(F.trim(name) == F.trim(short), F.lit("space"))
+            .when(F.lower(F.trim(name)) == F.lower(F.trim(short)), F.lit("case_and_space"))
+            .otherwise(F.lit("other")))
+    return (joined.where(~name.eqNullSafe(short))
+            .select("countrycode", "countryname", "shortname", kind.alias("kind"), "n_rows"))
+
+
+def country_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Observation rows naming their country differently from the country table."""
+    return name_conflicts(read_table(spark, base, "indicators"), read_table(spark, base, "country"))
+
+
+def revision_history(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every accepted post with a value beside the panel value of its key, in posting order.
+
+    ``revision`` numbers the key's posts by (received_at, post_id); ``is_latest``
+    marks the post a merge would keep. The window holds one key's posts.
+    """
+    from pyspark.sql import Window
+    posts = outcomes.where(F.col("reason").isNull() & F.col("value").isNotNull()
+                           & F.col("year").isNotNull())
+    w = Window.partitionBy("countrycode", "indicatorcode", "year").orderBy("received_at", "post_id")
+    last = Window.partitionBy("countrycode", "indicatorcode", "year")
+    ranked = posts.select("countrycode", "indicatorcode", "year", "post_id", "received_at",
+                          F.col("value").alias("posted_value"),
+                          F.row_number().over(w).alias("revision"),
+                          F.count(F.lit(1)).over(last).alias("_n"))
+    joined = ranked.join(panel.select("countrycode", "indicatorcode", "year",
+                                      F.col("value").alias("panel_value")),
+                         ["countrycode", "indicatorcode", "year"], "left")
+    return joined.select("countrycode", "indicatorcode", "year", "panel_value", "posted_value",
+                         "post_id", "received_at", F.col("revision").cast("int").alias("revision"),
+                         (F.col("revision") == F.col("_n")).alias("is_latest"))
+
+
+def posted_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted posted values of each key over time, beside the cleaned panel value."""
+    from ..operators import ingest
+    posted = read_table(spark, base, "posted_observations")
+    outcomes = ingest.posted_outcomes(posted, keep=("received_at",))
+    keys = bounded_broadcast(outcomes.where(F.col("reason").isNull())
+                             .select("countrycode", "indicatorcode", "year").distinct())
+    panel = clean_values(read_table(spark, base, "indicators"), read_table(spark, base, "country"))
+    # Only keys that posts touch are read from the panel.
+    touched = panel.join(keys, ["countrycode", "indicatorcode", "year"], "left_semi")
+    return revision_history(touched, outcomes)

@@ -150,3 +150,19 @@ def test_merge_prefers_latest_post(spark):
            for r in ingest_jobs.merged_panel(panel, country, outcomes).collect()}
     assert got == {("AAA", 2000): (10.0, "posted"), ("AAA", 2001): (8.0, "posted"),
                    ("BBB", 2000): (5.0, "panel")}
+
+
+def test_revision_history_agrees_with_merge(spark, medium):
+    from panel_analytics.plans import audit_jobs
+    hist = audit_jobs.posted_revision_history(spark, medium).toPandas()
+    outcomes = ingest_jobs.append_observations(spark, medium).toPandas()
+    accepted = outcomes[outcomes.reason.isna() & outcomes.value.notna() & outcomes.year.notna()]
+    assert len(hist) == len(accepted)
+    latest = hist[hist.is_latest]
+    assert not latest.duplicated(["countrycode", "indicatorcode", "year"]).any()
+    merged = ingest_jobs.merge_posted_observations(spark, medium).toPandas()
+    posted = merged[merged.source == "posted"].set_index(["countrycode", "indicatorcode", "year"])
+    known = latest.set_index(["countrycode", "indicatorcode", "year"]).join(
+        posted, how="inner", rsuffix="_m")
+    assert len(known) == len(posted)
+    assert (known.posted_value == known.value).all()
