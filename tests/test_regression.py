@@ -184,3 +184,121 @@ def test_countries_reporting_and_present_indicators(spark):
     present = corr_ops.present_indicators(panel, ["countrycode"]).collect()
     assert sorted((r.countrycode, r.indicatorcode) for r in present) == [
         ("AAA", "P.A"), ("AAA", "T.X"), ("BBB", "P.A"), ("CCC", "T.X")]
+
+
+class PandasStudy:
+    """The regression study's matrices and fit, one year at a time in pandas."""
+
+    def __init__(self, ind: pd.DataFrame, country: pd.DataFrame, spec: RegressionSpec):
+        keys = set(country.countrycode) - {"CountryCode"}
+        ok = ind[ind.countrycode.isin(keys) & ind.year.notna() & ind.value.notna()]
+        ok = ok[~np.isnan(ok.value.astype(float))]
+        self.clean = ok.groupby(["countrycode", "indicatorcode", "year"]).value.mean().reset_index()
+        self.country, self.spec = country, spec
+        self.feats = list(spec.distinct_features)
+
+    def year_frame(self, year, codes, members=None):
+        d = self.clean[(self.clean.year == year) & self.clean.indicatorcode.isin(codes)]
+        if members is not None:
+            d = d[d.countrycode.isin(members)]
+        wide = d.pivot(index="countrycode", columns="indicatorcode", values="value")
+        out = pd.DataFrame(index=wide.index)
+        for code in codes:
+            if code not in wide or wide[code].notna().sum() == 0:
+                out[code] = np.nan
+            elif self.spec.yearly_fill == "zero_mean":
+                v = wide[code].fillna(0.0)
+                out[code] = v.where(v != 0, v.sum() / len(v))
+            else:
+                out[code] = wide[code].fillna(wide[code].mean())
+        out["year"] = year
+        return out
+
+    def training(self):
+        stacked = pd.concat([self.year_frame(y, self.spec.matrix_codes) for y in self.spec.train_years])
+        means = stacked[self.feats].mean()
+        stacked[self.feats] = stacked[self.feats].fillna(means)
+        return stacked[stacked[self.spec.label].notna()], means
+
+    def fit(self):
+        train, means = self.training()
+        design = np.column_stack([np.ones(len(train)), train[self.feats].to_numpy()])
+        beta, *_ = np.linalg.lstsq(design, train[self.spec.label].to_numpy(), rcond=None)
+        return beta, means, train
+
+    def scoring(self, region, means):
+        members = set(self.country.countrycode[self.country.region == region])
+        frames = [self.year_frame(y, self.spec.scoring_codes, members) for y in self.spec.score_years]
+        rows = pd.concat(frames)
+        rows[self.feats] = rows[self.feats].fillna(means)
+        return rows
+
+
+def _tables(spark, base):
+    return (read_table(spark, base, "indicators").toPandas(),
+            read_table(spark, base, "country").toPandas())
+
+
+def _renamed(df, spec):
+    from panel_analytics.functions.codes import column_name
+    return df.rename(columns={c: column_name(c) for c in spec.matrix_codes})
+
+
+@pytest.fixture(scope="module")
+def medium_tables(spark, medium):
+    return _tables(spark, medium)
+
+
+def test_training_and_scoring_matrices_match_pandas(spark, medium, medium_tables):
+    study = PandasStudy(*medium_tables, REGRESSION)
+    train, means = study.training()
+    exp = _renamed(train.reset_index(), REGRESSION)
+    got = rj.regression_training_matrix(spark, medium).toPandas()
+    cols = list(got.columns)
+    key = ["year", "countrycode"]
+    a = got.sort_values(key).reset_index(drop=True)
+    b = exp[cols].sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b)
+    np.testing.assert_allclose(a[cols[2:]].to_numpy(float), b[cols[2:]].to_numpy(float), rtol=1e-9)
+    scoring = _renamed(study.scoring(REGRESSION.score_region, means).reset_index(), REGRESSION)
+    got = rj.regression_scoring_matrix(spark, medium).toPandas()
+    cols = list(got.columns)
+    a = got.sort_values(key).reset_index(drop=True)
+    b = scoring[cols].sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) and (a.countrycode == b.countrycode).all()
+    np.testing.assert_allclose(a[cols[2:]].to_numpy(float), b[cols[2:]].to_numpy(float), rtol=1e-9)
+
+
+def test_observed_mean_study_matches_pandas(spark, medium, medium_tables):
+    from panel_analytics.presets import with_fill
+    spec = with_fill(REGRESSION, "observed")
+    study = PandasStudy(*medium_tables, spec)
+    beta, means, _ = study.fit()
+    rows = study.scoring(spec.score_region, means)
+    rows["expected"] = beta[0] + rows[study.feats].to_numpy() @ beta[1:]
+    got = rj.regression_study_observed_mean(spark, medium).toPandas()
+    m = got.merge(rows.reset_index().rename(columns={"countrycode": "country"}),
+                  on=["country", "year"], how="outer")
+    assert len(m) == len(got) == len(rows)
+    np.testing.assert_allclose(m.prediction, m.expected, rtol=1e-7, atol=1e-6)
+
+
+def test_fit_metrics_and_all_regions_match_pandas(spark, medium, medium_tables):
+    study = PandasStudy(*medium_tables, REGRESSION)
+    beta, means, train = study.fit()
+    y = train[REGRESSION.label].to_numpy()
+    res = y - (beta[0] + train[study.feats].to_numpy() @ beta[1:])
+    got = rj.regression_fit_metrics(spark, medium).first()
+    assert got.n_rows == len(train)
+    assert got.r2 == pytest.approx(1 - (res ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-7)
+    assert got.rmse == pytest.approx(np.sqrt((res ** 2).mean()), rel=1e-7)
+    assert got.mae == pytest.approx(np.abs(res).mean(), rel=1e-7)
+    scored = rj.regression_scoring_all_regions(spark, medium).toPandas()
+    country = medium_tables[1]
+    for region in sorted(set(country.region.dropna()) - {"Region"}):
+        rows = study.scoring(region, means)
+        exp = beta[0] + rows[study.feats].to_numpy() @ beta[1:]
+        mine = scored[scored.region == region].set_index(["country", "year"]).prediction
+        exp = pd.Series(exp, index=pd.MultiIndex.from_arrays([rows.index, rows.year]))
+        assert len(mine) == len(exp)
+        np.testing.assert_allclose(mine.loc[exp.index].to_numpy(), exp.to_numpy(), rtol=1e-7)
