@@ -7,11 +7,14 @@ result table with the dimensions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import dotted
 from ..functions.joins import bounded_broadcast
+from ..functions.text import shortest_decimal
 from ..operators.panel import country_keys, is_value
 from ..presets import CORRELATION_CASES, PREDICTION_YEAR_BOUNDS, case_by_name
 
@@ -62,10 +65,8 @@ def get_correlations(correlations: DataFrame, case: str, country: str | None = N
 def get_predictions(predictions: DataFrame, year, country: str | None = None) -> DataFrame:
     """Stored predictions of one year within the accepted bounds; anything else raises ValueError."""
     low, high = PREDICTION_YEAR_BOUNDS
-    try:
-        y = int(str(year).strip()) if str(year).strip().lstrip("-").isdigit() else None
-    except ValueError:
-        y = None
+    text = str(year)
+    y = int(text) if re.fullmatch(r"-?[0-9]+", text) else None
     if y is None or not low <= y <= high:
         raise ValueError(f"year must be an integer from {low} to {high}, not {year!r}")
     rows = predictions.where(F.col("year") == F.lit(y))
@@ -137,6 +138,5 @@ def prediction_conflicts(predictions: DataFrame) -> DataFrame:
 
 def correlation_json_rows(correlations: DataFrame) -> DataFrame:
     """Stored rows with the correlation value as text, as the lookup service returns them."""
-    from ..functions.text import shortest_decimal
     return correlations.select("country", "indicatorcode", "targetcode",
                                shortest_decimal(F.col("correlationvalue")).alias("correlationvalue"))

@@ -7,11 +7,12 @@ studies give today and from what was actually observed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import dotted
 from ..functions.joins import bounded_broadcast
+from ..operators import ingest
 from ..operators.panel import clean_values, is_value
 from ..plans.correlation_jobs import correlation_study_rows
 from ..sources.tables import read_table
@@ -105,7 +106,6 @@ def revision_history(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``revision`` numbers the key's posts by (received_at, post_id); ``is_latest``
     marks the post a merge would keep. The window holds one key's posts.
     """
-    from pyspark.sql import Window
     posts = outcomes.where(F.col("reason").isNull() & F.col("value").isNotNull()
                            & F.col("year").isNotNull())
     w = Window.partitionBy("countrycode", "indicatorcode", "year").orderBy("received_at", "post_id")
@@ -124,7 +124,6 @@ def revision_history(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def posted_revision_history(spark: SparkSession, base: str) -> DataFrame:
     """Accepted posted values of each key over time, beside the cleaned panel value."""
-    from ..operators import ingest
     posted = read_table(spark, base, "posted_observations")
     outcomes = ingest.posted_outcomes(posted, keep=("received_at",))
     keys = bounded_broadcast(outcomes.where(F.col("reason").isNull())

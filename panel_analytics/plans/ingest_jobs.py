@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest
 from ..operators.panel import KEY, clean_observations, country_keys
 from ..functions.joins import bounded_broadcast
-from ..sources.sinks import append_table, path_exists
+from ..sources.sinks import append_table, list_names, path_exists
 from ..sources.tables import read_table
 
 STORE_COLUMNS = ingest.OUTCOME_COLUMNS + ["received_at"]
@@ -118,14 +118,9 @@ def merge_posted_observations(spark: SparkSession, base: str) -> DataFrame:
 
 def next_version_path(spark: SparkSession, root: str) -> str:
     """``<root>/version=<n+1>`` after the highest committed version under ``root``."""
-    from ..sources.sinks import _fs
-    fs, hpath, _ = _fs(spark, root)
-    latest = 0
-    if fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("version=") and name[8:].isdigit():
-                latest = max(latest, int(name[8:]))
+    versions = [int(name[8:]) for name in list_names(spark, root)
+                if name.startswith("version=") and name[8:].isdigit()]
+    latest = max(versions, default=0)
     return f"{root.rstrip('/')}/version={latest + 1}"
 
 

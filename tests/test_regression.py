@@ -66,47 +66,14 @@ def test_rank_deficient_group_gives_no_rows(spark):
     assert {r.g for r in got} == {"g2"}
 
 
-def _pandas_study(ind: pd.DataFrame, country: pd.DataFrame, spec: RegressionSpec) -> pd.DataFrame:
-    keys = set(country.countrycode) - {"CountryCode"}
-    ok = ind[ind.countrycode.isin(keys) & ind.year.notna() & ind.value.notna()]
-    ok = ok[~np.isnan(ok.value.astype(float))]
-    clean = ok.groupby(["countrycode", "indicatorcode", "year"]).value.mean().reset_index()
-
-    def year_frame(year, codes, members=None):
-        d = clean[(clean.year == year) & clean.indicatorcode.isin(codes)]
-        if members is not None:
-            d = d[d.countrycode.isin(members)]
-        wide = d.pivot(index="countrycode", columns="indicatorcode", values="value")
-        out = pd.DataFrame(index=wide.index)
-        for code in codes:
-            if code not in wide or wide[code].notna().sum() == 0:
-                out[code] = np.nan
-                continue
-            v = wide[code].fillna(0.0)
-            out[code] = v.where(v != 0, v.sum() / len(v))
-        return out
-
-    feats = list(spec.distinct_features)
-    stacked = pd.concat([year_frame(y, spec.matrix_codes) for y in spec.train_years])
-    means = stacked[feats].mean()
-    stacked[feats] = stacked[feats].fillna(means)
-    train = stacked[stacked[spec.label].notna()]
-    design = np.column_stack([np.ones(len(train)), train[feats].to_numpy()])
-    beta, *_ = np.linalg.lstsq(design, train[spec.label].to_numpy(), rcond=None)
-    region = set(country.countrycode[country.region == spec.score_region])
-    out = []
-    for y in spec.score_years:
-        f = year_frame(y, spec.scoring_codes, region)
-        f[feats] = f[feats].fillna(means)
-        pred = beta[0] + f[feats].to_numpy() @ beta[1:]
-        out += [(c, y, p) for c, p in zip(f.index, pred)]
-    return pd.DataFrame(out, columns=["country", "year", "expected"])
-
-
 def test_study_matches_numpy(spark, medium):
     ind = read_table(spark, medium, "indicators").toPandas()
     country = read_table(spark, medium, "country").toPandas()
-    expected = _pandas_study(ind, country, REGRESSION)
+    study = PandasStudy(ind, country, REGRESSION)
+    beta, means, _ = study.fit()
+    rows = study.scoring(REGRESSION.score_region, means)
+    expected = pd.DataFrame({"country": rows.index, "year": rows.year,
+                             "expected": beta[0] + rows[study.feats].to_numpy() @ beta[1:]})
     got = rj.regression_study(spark, medium).toPandas()
     assert set(got.indicator) == {"NY-GDP-PCAP-KD"}
     merged = got.merge(expected, on=["country", "year"], how="outer")
