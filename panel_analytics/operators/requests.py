@@ -93,8 +93,11 @@ def resolve_case(requests: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
                     indicators: DataFrame, correlations: DataFrame,
-                    predictions: DataFrame) -> DataFrame:
-    """request_id, route, status and row count each service would have answered."""
+                    predictions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """request_id, route, status and row count each service would have answered.
+
+    ``keep`` names request columns to pass through (e.g. ``requested_at``).
+    """
     low, high = PREDICTION_YEAR_BOUNDS
     parsed = parse_paths(requests)
     route, key, arg = F.col("route"), F.col("key"), F.col("arg")
@@ -122,7 +125,7 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
 
     sub = (F.when(route == "correlation", target)
            .when(route == "regression", year.cast("string")))
-    asked = parsed.select("request_id", "route", "key", "arg", "is_lookup", "is_root",
+    asked = parsed.select("request_id", *keep, "route", "key", "arg", "is_lookup", "is_root",
                           sub.alias("sub"))
     joined = asked.join(counts, (asked.route == counts.route) & (asked.key == counts.key)
                         & asked.sub.eqNullSafe(counts.sub), "left").select(
@@ -143,14 +146,15 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
                     .when(~year.between(low, high), F.lit(400)).otherwise(F.lit(200))))
     rows = F.when(F.col("is_lookup") & (status == 200), n).otherwise(F.lit(0))
     return joined.select("request_id", "route", status.cast("int").alias("status"),
-                         rows.cast("bigint").alias("n_rows"))
+                         rows.cast("bigint").alias("n_rows"), *keep, "is_lookup")
+
 
+def daily_status(answers: DataFrame) -> DataFrame:
+    """Per UTC day, route ('' for '/' and non-lookups) and status: requests and rows returned.
 
-def daily_status(answers: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per UTC day, route ('' for '/' and non-lookups) and status: requests and rows returned."""
-    parsed = parse_paths(requests).select(
-        "request_id", F.to_date("requested_at").alias("day"),
-        F.when(F.col("is_lookup"), F.col("route")).otherwise(F.lit("")).alias("lookup_route"))
-    joined = answers.join(parsed, "request_id")
-    return joined.groupBy("day", F.col("lookup_route").alias("route"), "status").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.sum("n_rows").alias("rows_returned"))
+    ``answers`` comes from ``answer_requests(..., keep=("requested_at",))``.
+    """
+    route = F.when(F.col("is_lookup"), F.col("route")).otherwise(F.lit(""))
+    return answers.groupBy(F.to_date("requested_at").alias("day"), route.alias("route"),
+                           "status").agg(F.count(F.lit(1)).alias("n_requests"),
+                                         F.sum("n_rows").alias("rows_returned"))

@@ -110,17 +110,20 @@ def resolve_case(spark: SparkSession, base: str) -> DataFrame:
     return requests.resolve_case(read_table(spark, base, "lookup_requests"))
 
 
-def answer_lookup_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Status and row count of every logged request, answered in bulk."""
+def _answers(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
     t = {n: read_table(spark, base, n) for n in (
         "lookup_requests", "country", "series", "indicators", "correlation_result",
         "regression_result")}
     return requests.answer_requests(t["lookup_requests"], t["country"], t["series"],
                                     t["indicators"], t["correlation_result"],
-                                    t["regression_result"])
+                                    t["regression_result"], keep)
+
+
+def answer_lookup_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Status and row count of every logged request, answered in bulk."""
+    return _answers(spark, base).select("request_id", "route", "status", "n_rows")
 
 
 def lookup_status_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily requests and rows returned per route and status."""
-    return requests.daily_status(answer_lookup_requests(spark, base),
-                                 read_table(spark, base, "lookup_requests"))
+    return requests.daily_status(_answers(spark, base, ("requested_at",)))
