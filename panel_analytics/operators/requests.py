@@ -145,8 +145,10 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
               .when(route == "regression", F.when(year.isNull(), F.lit(500))
                     .when(~year.between(low, high), F.lit(400)).otherwise(F.lit(200))))
     rows = F.when(F.col("is_lookup") & (status == 200), n).otherwise(F.lit(0))
-    return joined.select("request_id", "route", status.cast("int").alias("status"),
-                         rows.cast("bigint").alias("n_rows"), *keep, "is_lookup")
+    # A path that is not a lookup reached no service: its route is ''.
+    served = F.when(F.col("is_lookup"), route).otherwise(F.lit(""))
+    return joined.select("request_id", served.alias("route"), status.cast("int").alias("status"),
+                         rows.cast("bigint").alias("n_rows"), *keep)
 
 
 def daily_status(answers: DataFrame) -> DataFrame:
@@ -154,7 +156,5 @@ def daily_status(answers: DataFrame) -> DataFrame:
 
     ``answers`` comes from ``answer_requests(..., keep=("requested_at",))``.
     """
-    route = F.when(F.col("is_lookup"), F.col("route")).otherwise(F.lit(""))
-    return answers.groupBy(F.to_date("requested_at").alias("day"), route.alias("route"),
-                           "status").agg(F.count(F.lit(1)).alias("n_requests"),
+    return answers.groupBy(F.to_date("requested_at").alias("day"), "route", "status").agg(F.count(F.lit(1)).alias("n_requests"),
                                          F.sum("n_rows").alias("rows_returned"))

@@ -45,6 +45,6 @@ s AS (
                                         WHERE r.country = a.key AND r.year = a.yr)
         END AS n
     FROM a)
-SELECT request_id, route, CAST(status AS INTEGER) AS status,
+SELECT request_id, CASE WHEN is_lookup THEN route ELSE '' END AS route, CAST(status AS INTEGER) AS status,
        CAST(CASE WHEN is_lookup AND status = 200 THEN n ELSE 0 END AS BIGINT) AS n_rows
 FROM s
