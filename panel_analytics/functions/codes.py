@@ -1,4 +1,4 @@
-"""Forms of indicator codes.
+"""Forms of indicator codes, and the UTC calendar day of an instant.
 
 Codes are dotted in the catalog (``EN.ATM.CO2E.PC``). Result tables store
 predictor and label codes dashed (``EN-ATM-CO2E-PC``), and matrix columns use
@@ -29,3 +29,10 @@ def to_dashed(code: str) -> str:
 def column_name(code: str) -> str:
     """Matrix column name of a code: lower case, every '.' replaced by '_'."""
     return code.lower().replace(".", "_")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

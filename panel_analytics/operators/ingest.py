@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.codes import utc_date
 from ..functions.validation import observation_reason
 
 OUTCOME_COLUMNS = ["post_id", "countryname", "countrycode", "indicatorname",
@@ -52,7 +53,7 @@ def accepted_observations(outcomes: DataFrame) -> DataFrame:
 def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per UTC day of ``received_at`` and outcome: the number of distinct posts."""
     outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    return (outcomes.groupBy(F.to_date("received_at").alias("day"), outcome.alias("outcome"))
+    return (outcomes.groupBy(utc_date("received_at").alias("day"), outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n_posts")))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codes import utc_date
 from ..functions.joins import bounded_broadcast
 from ..functions.validation import is_integer_text, valid_country, valid_indicator, valid_year
 from ..operators.panel import country_keys, series_keys
@@ -156,5 +157,5 @@ def daily_status(answers: DataFrame) -> DataFrame:
 
     ``answers`` comes from ``answer_requests(..., keep=("requested_at",))``.
     """
-    return answers.groupBy(F.to_date("requested_at").alias("day"), "route", "status").agg(F.count(F.lit(1)).alias("n_requests"),
+    return answers.groupBy(utc_date("requested_at").alias("day"), "route", "status").agg(F.count(F.lit(1)).alias("n_requests"),
                                          F.sum("n_rows").alias("rows_returned"))
