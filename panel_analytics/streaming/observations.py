@@ -15,18 +15,20 @@ from ..plans.ingest_jobs import ingest_posts
 from ..session import fresh_path
 from .changelog import changelog_writer, read_latest, run_to_end
 from .sources import stream_table
+from .state import state_partitions
 
 # Posts are counted if at most this far behind the latest received_at seen.
 POST_LATENESS = "3 days"
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, mode: str = "update",
-           available_now: bool = True, every: str = "1 minute"):
+           available_now: bool = True, every: str = "1 minute", partitions: int | None = None):
     writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=every)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def start_ingest(spark: SparkSession, base: str, store: str, checkpoint: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_path
 from .changelog import changelog_writer, read_latest, run_to_end
 from .sources import stream_table
+from .state import state_partitions
 
 REQUEST_LATENESS = "10 minutes"
 
@@ -30,7 +31,8 @@ def start_traffic_windows(spark: SparkSession, base: str, out: str, checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark):
+        return writer.start()
 
 
 def lookup_traffic_windows(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
