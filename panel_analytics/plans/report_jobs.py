@@ -31,10 +31,22 @@ def clean_panel(spark: SparkSession, base: str) -> DataFrame:
                                  read_table(spark, base, "country"))
 
 
+def clustered_by_code(panel: DataFrame) -> DataFrame:
+    """Lay rows out for code filters: ranges of (year, indicator, country), sorted in each task.
+
+    Range partitioning balances the tasks (no task holds a whole year), and
+    each written file then covers a narrow range of indicator codes, so the
+    Parquet min/max statistics let an ``indicatorcode IN (...)`` filter skip
+    most row groups.
+    """
+    keys = ["year", "indicatorcode", "countrycode"]
+    return panel.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_clean_panel(spark: SparkSession, base: str, out: str, mode: str = "overwrite") -> DataFrame:
-    """Build clean_panel and store it as Parquet partitioned by year."""
+    """Build clean_panel and store it as Parquet partitioned by year, clustered by code."""
     panel = clean_panel(spark, base)
-    write_table(panel, out, mode, partition_by=["year"])
+    write_table(clustered_by_code(panel), out, mode, partition_by=["year"])
     return panel
 
 
