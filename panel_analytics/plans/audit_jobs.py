@@ -7,7 +7,7 @@ studies give today and from what was actually observed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import dotted
@@ -101,25 +101,23 @@ def country_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revision_history(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Every accepted post with a value beside the panel value of its key, in posting order.
+    """Every accepted post with a value beside the panel value of its key.
 
-    ``revision`` numbers the key's posts by (received_at, post_id); ``is_latest``
-    marks the post a merge would keep. The window holds one key's posts.
+    ``posts_for_key`` counts the key's accepted posts and ``is_latest`` marks
+    the one a merge keeps (latest received_at, then larger post_id). Both come
+    from a per-key aggregation that each task pre-aggregates, joined back on
+    the key, so a key flooded with posts never has its posts ordered in one task.
     """
+    key = ["countrycode", "indicatorcode", "year"]
     posts = outcomes.where(F.col("reason").isNull() & F.col("value").isNotNull()
                            & F.col("year").isNotNull())
-    w = Window.partitionBy("countrycode", "indicatorcode", "year").orderBy("received_at", "post_id")
-    last = Window.partitionBy("countrycode", "indicatorcode", "year")
-    ranked = posts.select("countrycode", "indicatorcode", "year", "post_id", "received_at",
-                          F.col("value").alias("posted_value"),
-                          F.row_number().over(w).alias("revision"),
-                          F.count(F.lit(1)).over(last).alias("_n"))
-    joined = ranked.join(panel.select("countrycode", "indicatorcode", "year",
-                                      F.col("value").alias("panel_value")),
-                         ["countrycode", "indicatorcode", "year"], "left")
-    return joined.select("countrycode", "indicatorcode", "year", "panel_value", "posted_value",
-                         "post_id", "received_at", F.col("revision").cast("int").alias("revision"),
-                         (F.col("revision") == F.col("_n")).alias("is_latest"))
+    per_key = posts.groupBy(*key).agg(F.count(F.lit(1)).alias("posts_for_key"),
+                                      F.max(F.struct("received_at", "post_id")).alias("_w"))
+    values = panel.select(*key, F.col("value").alias("panel_value"))
+    joined = posts.join(per_key, key).join(values, key, "left")
+    latest = (F.col("_w.received_at") == F.col("received_at")) & (F.col("_w.post_id") == F.col("post_id"))
+    return joined.select(*key, "panel_value", F.col("value").alias("posted_value"), "post_id",
+                         "received_at", "posts_for_key", latest.alias("is_latest"))
 
 
 def posted_revision_history(spark: SparkSession, base: str) -> DataFrame:
