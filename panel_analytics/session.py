@@ -18,10 +18,26 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Shuffle data each reduce task should hold: fits an executor core's share of
+# memory with room to spare, and adaptive execution merges smaller ones.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int,
+                           target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A ``spark.sql.shuffle.partitions`` for jobs reading about ``input_bytes``.
+
+    Enough partitions that each holds about ``target_bytes`` of the input (the
+    shuffles here carry at most the scanned columns), never fewer than twice
+    the cores so every core stays busy.
+    """
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
 
 def build_session(master: str | None = None, app_name: str = "panel-analytics",
                   conf: dict[str, str] | None = None) -> SparkSession:
