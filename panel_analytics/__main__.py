@@ -69,7 +69,6 @@ def main(argv: list[str] | None = None) -> int:
         writer.option("ignoreNullFields", False).json(args.out)
     else:
         writer.parquet(args.out)
-    spark.stop()
     return 0
 
 
