@@ -20,6 +20,7 @@ def _requests(spark, paths):
 
 
 def test_validate_keys_rules(spark):
+    # Request paths made up for this test.
     paths = ["/country/PRT", "/country/xPRTx", "/country/PT", "/country/prt", "/country/ALL",
              "/serie/SE.ADT.LITR.ZS", "/serie/EN.ATM.CO2E.PC", "/serie/NY-GDP-PCAP-KD",
              "/regression/PRT/2004", "/regression/PRT/2014", "/regression/PRT/2003",
@@ -36,6 +37,7 @@ def test_resolve_keys_and_answers(spark):
     country = country_frame(spark, [("AAA", "R1"), ("CountryCode", "Region")])
     series = spark.createDataFrame([("X.Y", "name", None, None, None, None, None, None)],
                                    schemas.SERIES)
+    # Request paths made up for this test.
     paths = ["/country/AAA", "/country/QQQ", "/country/xAAAx", "/country/aa", "/country/ALL",
              "/serie/X.Y", "/serie/Z.Z"]
     got = {r.request_id: r.status for r in

@@ -98,6 +98,7 @@ def test_hand_made_bodies(spark):
 
 
 def test_copies_count_once(spark):
+    # A request body made up for this test, retried three times.
     body = ('{"countryname": "P", "countrycode": "PRT", "indicatorname": "x", '
             '"indicatorcode": "A.B", "year": "2010", "value": "2"}')
     df = spark.createDataFrame([(1, body)] * 3 + [(2, "{")], "post_id bigint, body string")
@@ -136,6 +137,7 @@ def test_merge_prefers_latest_post(spark):
     def ts(text):
         return dt.datetime.fromisoformat(text)
 
+    # Posted outcomes made up for this test.
     outcomes = spark.createDataFrame([
         (1, "AAA", "X.Y", 2000, 10.0, None, ts("2024-01-02")),
         (2, "AAA", "X.Y", 2000, 20.0, None, ts("2024-01-01")),
