@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
 from ..operators.panel import COUNTRY_HEADER, SERIES_HEADER, country_keys, is_value
+from ..session import shared_dir
 
 SERIES_KEY = ["countrycode", "indicatorcode"]
 
@@ -160,10 +161,14 @@ def duplicate_key_report(indicators: DataFrame) -> DataFrame:
     key = ["countrycode", "indicatorcode", "year"]
     # Narrow to repeated keys first: only the three key columns are shuffled for
     # the full table; whole rows are shuffled for the few repeated keys only.
+    # The repeated keys are checkpointed to the shared folder, then broadcast when
+    # they fit, so the second pass filters the table where it lies.
+    shared_dir(indicators.sparkSession)
     repeated = (indicators.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key]))
+                .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key])
+                .checkpoint(eager=True))
     cond = [indicators[k].eqNullSafe(F.col(f"_{k}")) for k in key]
-    candidates = indicators.join(repeated, cond, "left_semi")
+    candidates = indicators.join(bounded_broadcast(repeated), cond, "left_semi")
     whole = candidates.groupBy(*indicators.columns).agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     valid = is_value(v)
@@ -181,10 +186,15 @@ def orphan_codes(indicators: DataFrame, country: DataFrame, series: DataFrame) -
                               .select(F.col("countrycode").alias("code")).distinct())
     skeys = bounded_broadcast(series.where(F.col("seriescode") != F.lit(SERIES_HEADER))
                               .select(F.col("seriescode").alias("code")).distinct())
-    by_country = indicators.groupBy(F.col("countrycode").alias("code")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    by_series = indicators.groupBy(F.col("indicatorcode").alias("code")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    # One pass over the table: rows per (country, indicator) pair, checkpointed to the
+    # shared folder, from which both reports are rolled up.
+    shared_dir(indicators.sparkSession)
+    pairs = (indicators.groupBy("countrycode", "indicatorcode").agg(F.count(F.lit(1)).alias("n"))
+             .checkpoint(eager=True))
+    by_country = pairs.groupBy(F.col("countrycode").alias("code")).agg(
+        F.sum("n").alias("n_rows"))
+    by_series = pairs.groupBy(F.col("indicatorcode").alias("code")).agg(
+        F.sum("n").alias("n_rows"))
     return (by_country.join(ckeys, "code", "left_anti").select(F.lit("country").alias("kind"), "*")
             .unionByName(by_series.join(skeys, "code", "left_anti")
                          .select(F.lit("series").alias("kind"), "*")))

@@ -10,6 +10,8 @@ scored country-years may be training rows too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,44 +19,68 @@ from ..functions.codes import column_name, to_dashed
 from ..functions.joins import bounded_broadcast
 from ..operators import matrix as mx
 from ..operators import regression as reg
-from ..operators.panel import clean_observations, clean_values, region_countries
+from ..operators.panel import country_keys, is_value
 from ..presets import REGRESSION, RegressionSpec, with_fill
-from ..session import fresh_path
+from ..session import fresh_path, shared_dir
 from ..sources.sinks import append_table, write_table
 from ..sources.tables import read_table
 
 
-def _obs(indicators: DataFrame, country: DataFrame, codes, countries: DataFrame | None,
-         group: tuple[str, ...]) -> DataFrame:
-    obs = clean_observations(indicators, country, codes, countries)
-    if group:
-        # Attach the group (region) of each country: one row per country, broadcast.
-        obs = obs.join(bounded_broadcast(countries.select("countrycode", *group)), "countrycode")
-    return obs
+# Scoring rows of every region (aggregates excluded), as opposed to one named region
+# or all countries (None).
+EVERY_REGION = "*"
 
 
 def feature_columns(spec: RegressionSpec) -> list[str]:
     return [column_name(f) for f in spec.distinct_features]
 
 
-def year_matrix_rows(indicators: DataFrame, country: DataFrame,
-                     spec: RegressionSpec = REGRESSION) -> DataFrame:
-    """Filled matrix of label, features and extra codes for each training year, each once."""
-    obs = _obs(indicators, country, spec.matrix_codes, None, ())
-    return mx.year_matrix(obs, spec.matrix_codes, spec.train_years, rule=spec.yearly_fill)
+def country_years(indicators: DataFrame, country: DataFrame,
+                  spec: RegressionSpec = REGRESSION) -> DataFrame:
+    """One row per (year, country) observing any of the study's codes in a training or
+    scoring year: region, year, countrycode and one column per code (mean of repeats).
 
+    Training and scoring matrices are filters of this one frame. It holds one row
+    per country-year, so it is small next to the observation table, and it is
+    checkpointed to the shared folder: the table is scanned and shuffled once per
+    job (otherwise each filtered branch would be pushed down to its own scan),
+    and a lost executor never sends the job back to the table.
+    """
+    years = sorted(set(spec.train_years) | set(spec.score_years))
+    regions = bounded_broadcast(country_keys(country).select("countrycode", "region"))
+    obs = (indicators
+           .where(F.col("year").isNotNull() & is_value(F.col("value"))
+                  & F.col("indicatorcode").isin(list(spec.matrix_codes))
+                  & F.col("year").isin(years))
+           .join(regions, "countrycode")
+           .select("region", "countrycode", "indicatorcode", "year", "value"))
+    shared_dir(indicators.sparkSession)
+    return mx.wide_by_year(obs, spec.matrix_codes, ("region",)).checkpoint(eager=True)
+
+
+def _observing_any(names) -> F.Column:
+    return reduce(lambda a, b: a | b, [F.col(n).isNotNull() for n in names])
+
+
+def yearly_training(wide: DataFrame, spec: RegressionSpec = REGRESSION,
+                    group: tuple[str, ...] = ()) -> DataFrame:
+    """The filled matrix of each training year (each once), per group if given."""
+    rows = wide.where(F.col("year").isin(sorted(set(spec.train_years))))
+    if group:
+        rows = rows.where(F.col("region").isNotNull())
+    names = [column_name(c) for c in spec.matrix_codes]
+    return mx.fill_yearly(rows.select(*group, "year", "countrycode", *names),
+                          spec.matrix_codes, group, spec.yearly_fill)
 
-def training_rows(indicators: DataFrame, country: DataFrame,
-                  spec: RegressionSpec = REGRESSION, countries: DataFrame | None = None,
+
+def training_from(wide: DataFrame, spec: RegressionSpec = REGRESSION,
                   group: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(training matrix, stacked feature means) of the study, per group if given.
+    """(training matrix, stacked feature means), per group if given.
 
     The means are taken over every stacked row before rows without a label are
     removed; scoring fills its remaining gaps with them.
     """
-    obs = _obs(indicators, country, spec.matrix_codes, countries, group)
-    yearly = mx.year_matrix(obs, spec.matrix_codes, spec.train_years, group, spec.yearly_fill)
-    stacked = mx.stack_years(yearly, spec.train_years)
+    stacked = mx.stack_years(yearly_training(wide, spec, group), spec.train_years)
     feats = feature_columns(spec)
     means = mx.column_means(stacked, feats, group)
     filled = mx.fill_with_means(stacked, means, feats, group)
@@ -64,17 +90,57 @@ def training_rows(indicators: DataFrame, country: DataFrame,
     return train, means
 
 
-def scoring_rows(indicators: DataFrame, country: DataFrame, means: DataFrame,
-                 spec: RegressionSpec = REGRESSION, countries: DataFrame | None = None,
-                 group: tuple[str, ...] = (), mean_group: tuple[str, ...] = ()) -> DataFrame:
-    """Filled feature rows to score, one per (group, year, country) of the scoring years."""
-    obs = _obs(indicators, country, spec.scoring_codes, countries, group)
-    yearly = mx.year_matrix(obs, spec.scoring_codes, spec.score_years, group, spec.yearly_fill)
+def scoring_from(wide: DataFrame, means: DataFrame, spec: RegressionSpec = REGRESSION,
+                 region: str | None = None, group: tuple[str, ...] = (),
+                 mean_group: tuple[str, ...] = ()) -> DataFrame:
+    """Filled feature rows to score: per (group, year), the countries observing any scoring code.
+
+    ``region`` is one region's name, ``EVERY_REGION`` (aggregates excluded) or
+    None for every country. Yearly means are taken over those rows only.
+    """
+    names = [column_name(c) for c in spec.scoring_codes]
+    rows = wide.where(F.col("year").isin(sorted(set(spec.score_years))))
+    if region == EVERY_REGION:
+        rows = rows.where(F.col("region").isNotNull())
+    elif region is not None:
+        rows = rows.where(F.col("region") == F.lit(region))
+    rows = rows.where(_observing_any(names))
+    yearly = mx.fill_yearly(rows.select(*group, "year", "countrycode", *names),
+                            spec.scoring_codes, group, spec.yearly_fill)
     feats = feature_columns(spec)
     filled = mx.fill_with_means(yearly, means, feats, mean_group)
     return filled.select(*group, "year", "countrycode", *feats)
 
 
+def _restricted(wide: DataFrame, countries: DataFrame | None) -> DataFrame:
+    if countries is None:
+        return wide
+    return wide.join(bounded_broadcast(countries.select("countrycode")), "countrycode",
+                     "left_semi")
+
+
+def year_matrix_rows(indicators: DataFrame, country: DataFrame,
+                     spec: RegressionSpec = REGRESSION) -> DataFrame:
+    """Filled matrix of label, features and extra codes for each training year, each once."""
+    return yearly_training(country_years(indicators, country, spec), spec)
+
+
+def training_rows(indicators: DataFrame, country: DataFrame,
+                  spec: RegressionSpec = REGRESSION, countries: DataFrame | None = None,
+                  group: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(training matrix, stacked feature means) from the tables, optionally for some countries."""
+    return training_from(_restricted(country_years(indicators, country, spec), countries),
+                         spec, group)
+
+
+def scoring_rows(indicators: DataFrame, country: DataFrame, means: DataFrame,
+                 spec: RegressionSpec = REGRESSION, countries: DataFrame | None = None,
+                 group: tuple[str, ...] = (), mean_group: tuple[str, ...] = ()) -> DataFrame:
+    """Filled feature rows to score from the tables, optionally for some countries."""
+    wide = _restricted(country_years(indicators, country, spec), countries)
+    return scoring_from(wide, means, spec, None, group, mean_group)
+
+
 def fit_study(train: DataFrame, spec: RegressionSpec = REGRESSION,
               group: tuple[str, ...] = (), require_full_rank: bool = False) -> DataFrame:
     feats = feature_columns(spec)
@@ -86,10 +152,10 @@ def fit_study(train: DataFrame, spec: RegressionSpec = REGRESSION,
 def regression_study_rows(indicators: DataFrame, country: DataFrame,
                           spec: RegressionSpec = REGRESSION) -> DataFrame:
     """country, indicator (dashed label), prediction, year for the scoring region."""
-    train, means = training_rows(indicators, country, spec)
+    wide = country_years(indicators, country, spec)
+    train, means = training_from(wide, spec)
     coefficients = fit_study(train, spec)
-    scoring = scoring_rows(indicators, country, means, spec,
-                           region_countries(country, spec.score_region))
+    scoring = scoring_from(wide, means, spec, spec.score_region)
     scored = reg.predict(scoring, coefficients, feature_columns(spec))
     return scored.select(F.col("countrycode").alias("country"),
                          F.lit(to_dashed(spec.label)).alias("indicator"),
@@ -130,10 +196,9 @@ def regression_training_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def regression_scoring_matrix(spark: SparkSession, base: str) -> DataFrame:
     """The filled feature rows the model scores."""
-    indicators, country = _tables(spark, base)
-    _, means = training_rows(indicators, country)
-    return scoring_rows(indicators, country, means,
-                        countries=region_countries(country, REGRESSION.score_region))
+    wide = country_years(*_tables(spark, base))
+    _, means = training_from(wide)
+    return scoring_from(wide, means, REGRESSION, REGRESSION.score_region)
 
 
 def _named_terms(coefficients: DataFrame, spec: RegressionSpec) -> DataFrame:
@@ -175,15 +240,16 @@ def regression_fit_metrics(spark: SparkSession, base: str) -> DataFrame:
 def regression_holdout_evaluation(spark: SparkSession, base: str,
                                   split_year: int = 2004) -> DataFrame:
     """Train on listed years before ``split_year``; error per scoring year on observed labels."""
-    indicators, country = _tables(spark, base)
     spec = RegressionSpec(train_years=tuple(y for y in REGRESSION.train_years if y < split_year))
-    train, means = training_rows(indicators, country, spec)
+    wide = country_years(*_tables(spark, base), spec)
+    train, means = training_from(wide, spec)
     coefficients = fit_study(train, spec)
-    scoring = scoring_rows(indicators, country, means, spec)
-    scored = reg.predict(scoring, coefficients, feature_columns(spec))
-    observed = (clean_values(indicators, country, [spec.label])
-                .where(F.col("year").isin(list(spec.score_years)))
-                .select("countrycode", "year", F.col("value").alias("observed")))
+    scored = reg.predict(scoring_from(wide, means, spec, None), coefficients,
+                         feature_columns(spec))
+    # The label's clean value is the wide frame's label column.
+    observed = (wide.where(F.col("year").isin(list(spec.score_years))
+                           & F.col(column_name(spec.label)).isNotNull())
+                .select("countrycode", "year", F.col(column_name(spec.label)).alias("observed")))
     res = (scored.join(observed, ["countrycode", "year"])
            .withColumn("residual", F.col("observed") - F.col("prediction")))
     r = F.col("residual")
@@ -194,20 +260,17 @@ def regression_holdout_evaluation(spark: SparkSession, base: str,
 
 def regression_per_region(spark: SparkSession, base: str) -> DataFrame:
     """The study's model fitted separately within each region."""
-    indicators, country = _tables(spark, base)
-    regions = region_countries(country, any_region=True)
-    train, _ = training_rows(indicators, country, REGRESSION, regions, ("region",))
+    train, _ = training_from(country_years(*_tables(spark, base)), REGRESSION, ("region",))
     coefficients = fit_study(train, REGRESSION, ("region",), require_full_rank=True)
     return _named_terms(coefficients, REGRESSION).select("region", "term", "coefficient", "n_rows")
 
 
 def regression_scoring_all_regions(spark: SparkSession, base: str) -> DataFrame:
     """The study's model applied to every region's countries, with regional yearly fills."""
-    indicators, country = _tables(spark, base)
-    train, means = training_rows(indicators, country)
+    wide = country_years(*_tables(spark, base))
+    train, means = training_from(wide)
     coefficients = fit_study(train)
-    scoring = scoring_rows(indicators, country, means, REGRESSION,
-                           region_countries(country, any_region=True), ("region",))
+    scoring = scoring_from(wide, means, REGRESSION, EVERY_REGION, ("region",))
     scored = reg.predict(scoring, coefficients, feature_columns(REGRESSION))
     return scored.select("region", F.col("countrycode").alias("country"), "year", "prediction")
 
