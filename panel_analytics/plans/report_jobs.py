@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..operators import panel as panel_ops
 from ..operators import reports
 from ..presets import REGRESSION
-from ..session import shared_dir
 from ..sources.sinks import write_csv, write_table
 from ..sources.tables import read_table
 
@@ -61,13 +60,12 @@ def split_indicators(spark: SparkSession, base: str, clean_out: str,
                      quarantine_out: str) -> None:
     """Write clean rows to one table and quarantined rows with their reason to another.
 
-    The reason is computed once; both tables are written from that result,
-    checkpointed to the session's shared folder.
+    Each write is one committed job over the raw table. Reading the table twice
+    costs less than writing a full intermediate copy of it first.
     """
-    shared_dir(spark)
     rows = panel_ops.quarantine_reason(read_table(spark, base, "country"),
                                        read_table(spark, base, "series"),
-                                       read_table(spark, base, "indicators")).checkpoint()
+                                       read_table(spark, base, "indicators"))
     write_table(rows.where(F.col("reason").isNull()).drop("reason"), clean_out, "overwrite")
     write_table(rows.where(F.col("reason").isNotNull()), quarantine_out, "overwrite")
 
