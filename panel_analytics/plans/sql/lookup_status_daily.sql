@@ -18,7 +18,7 @@ a AS (
            CASE WHEN regexp_matches(arg, '^-?[0-9]+$') THEN try_cast(arg AS BIGINT) END AS yr
     FROM l),
 s AS (
-    SELECT CAST(requested_at AS DATE) AS day, CASE WHEN is_lookup THEN route0 ELSE '' END AS route,
+    SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, CASE WHEN is_lookup THEN route0 ELSE '' END AS route,
         CASE
         WHEN is_root THEN 200
         WHEN NOT is_lookup THEN 404
