@@ -75,3 +75,24 @@ def test_study_after_posts_equals_study_on_extended_panel(spark, small, scratch)
     extended = read_table(spark, small, "indicators").unionByName(accepted)
     expected = correlation_jobs.correlation_study_rows(extended, read_table(spark, small, "country"))
     _same(got, expected)
+
+
+def test_hot_retried_post_counts_once(spark, scratch):
+    import datetime as dt
+
+    import pandas as pd
+    # A request log made up for this test: one post retried 5000 times, plus two others.
+    body = ('{"countryname": "P", "countrycode": "PRT", "indicatorname": "x", '
+            '"indicatorcode": "A.B", "year": "2010", "value": "2"}')
+    t0 = dt.datetime(2024, 1, 1, 10, 15, tzinfo=dt.timezone.utc)
+    rows = [(1, t0, body)] * 5000 + [(2, t0, "{"), (3, t0 + dt.timedelta(hours=1), body)]
+    log = os.path.join(scratch, "log")
+    os.makedirs(os.path.join(log, "posted_observations.parquet"))
+    frame = pd.DataFrame(rows, columns=["post_id", "received_at", "body"])
+    frame["received_at"] = frame["received_at"].astype("datetime64[us, UTC]")
+    frame.to_parquet(os.path.join(log, "posted_observations.parquet", "part-0.parquet"),
+                     index=False)
+    got = sorted(tuple(r) for r in observations.posted_observations_hourly(spark, log).collect())
+    assert [g[1:] for g in got] == [(2, 1, 1, 5001), (1, 1, 0, 1)]
+    outcomes = ingest_jobs.append_observations(spark, log)
+    assert outcomes.count() == 3
