@@ -8,8 +8,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC calendar days, ANSI semantics, adaptive
-# execution with skew-join splitting, and a job-level commit of file output.
+# Session settings for the jobs: UTC display of times, adaptive execution with
+# partition coalescing and skew-join splitting, Arrow transfer for the pandas
+# helpers, a job-level commit of file output (a stopped job leaves nothing),
+# removal of checkpoint files Spark no longer references, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
