@@ -20,16 +20,6 @@ def pearson_from_moments(n: Column, cov: Column, var_x: Column, var_y: Column) -
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation over the rows where both x and y are not NULL."""
-    both = x.isNotNull() & y.isNotNull()
-    return pearson_from_moments(
-        F.count(F.when(both, F.lit(1))),
-        F.covar_pop(x, y),
-        F.var_pop(F.when(both, x)),
-        F.var_pop(F.when(both, y)))
-
-
 def round_half_away(x: Column, places: int) -> Column:
     """Round half away from zero on the shortest decimal form of the double."""
     return F.round(x, places)

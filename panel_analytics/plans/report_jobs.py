@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import panel as panel_ops
 from ..operators import reports
@@ -63,11 +62,9 @@ def split_indicators(spark: SparkSession, base: str, clean_out: str,
     Each write is one committed job over the raw table. Reading the table twice
     costs less than writing a full intermediate copy of it first.
     """
-    rows = panel_ops.quarantine_reason(read_table(spark, base, "country"),
-                                       read_table(spark, base, "series"),
-                                       read_table(spark, base, "indicators"))
-    write_table(rows.where(F.col("reason").isNull()).drop("reason"), clean_out, "overwrite")
-    write_table(rows.where(F.col("reason").isNotNull()), quarantine_out, "overwrite")
+    tables = [read_table(spark, base, n) for n in ("indicators", "country", "series")]
+    write_table(panel_ops.accepted_rows(*tables), clean_out, "overwrite")
+    write_table(panel_ops.quarantined_rows(*tables), quarantine_out, "overwrite")
 
 
 def order_by_country(spark: SparkSession, base: str) -> DataFrame:

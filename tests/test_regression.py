@@ -269,3 +269,24 @@ def test_fit_metrics_and_all_regions_match_pandas(spark, medium, medium_tables):
         exp = pd.Series(exp, index=pd.MultiIndex.from_arrays([rows.index, rows.year]))
         assert len(mine) == len(exp)
         np.testing.assert_allclose(mine.loc[exp.index].to_numpy(), exp.to_numpy(), rtol=1e-7)
+
+
+@pytest.mark.parametrize("rule,expected", [("zero_mean", [10.0, 10.0, 10.0, 30.0]),
+                                            ("observed", [10.0, 0.0, 40 / 3, 30.0])])
+def test_yearly_fill_rules(spark, rule, expected):
+    from panel_analytics.operators import matrix as mx
+    # Country AAA..DDD in one year: 10, 0, missing (DDD reports only another code), 30.
+    obs = spark.createDataFrame(
+        [("AAA", "X.A", 2000, 10.0), ("BBB", "X.A", 2000, 0.0), ("CCC", "Y.B", 2000, 5.0),
+         ("DDD", "X.A", 2000, 30.0), ("AAA", "Y.B", 2001, 1.0)],
+        "countrycode string, indicatorcode string, year int, value double")
+    got = mx.year_matrix(obs, ["X.A", "Y.B"], [2000, 2001], rule=rule).collect()
+    by_key = {(r.year, r.countrycode): r.x_a for r in got}
+    assert [by_key[(2000, c)] for c in ["AAA", "BBB", "CCC", "DDD"]] == pytest.approx(expected)
+    assert by_key[(2001, "AAA")] is None  # nobody reports X.A in 2001
+
+
+def test_shuffle_partitions_for():
+    from panel_analytics.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 2**20, cores=8) == 16
+    assert shuffle_partitions_for(1024 * 2**30, cores=8) == 4096
