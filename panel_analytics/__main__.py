@@ -1,8 +1,9 @@
 """Command line: run one job over the tables in a folder and write its result.
 
-    spark-submit -m panel_analytics list
-    spark-submit -m panel_analytics run correlation_study --tables <folder> --out <path>
+    python -m panel_analytics list
     python -m panel_analytics run correlation_study --tables <folder> --out <path> --master local[8]
+    spark-submit --py-files panel_analytics.zip panel_analytics/__main__.py \
+        run correlation_study --tables <folder> --out <path>
 
 ``--tables`` holds ``<name>.parquet`` for each table. The result is written
 as Parquet (or ``--format csv|json``) in one committed job.
@@ -13,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs, ingest_jobs,
-                    regression_jobs, report_jobs)
-from .session import build_session
-from .streaming import observations, studies, traffic
+from panel_analytics.plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs,
+                                   ingest_jobs, regression_jobs, report_jobs)
+from panel_analytics.session import build_session
+from panel_analytics.streaming import observations, studies, traffic
 
 JOB_MODULES = (audit_jobs, correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
                export_jobs, observations, traffic, studies)
