@@ -96,3 +96,14 @@ def test_hot_retried_post_counts_once(spark, scratch):
     assert [g[1:] for g in got] == [(2, 1, 1, 5001), (1, 1, 0, 1)]
     outcomes = ingest_jobs.append_observations(spark, log)
     assert outcomes.count() == 3
+
+
+def test_compacted_changelog_reads_the_same(spark, small, scratch):
+    from panel_analytics.streaming.changelog import compact, read_latest
+    work = os.path.join(scratch, "traffic")
+    traffic.lookup_traffic_windows(spark, small, work)
+    keys = ["window_start", "route"]
+    log, snapshot = os.path.join(work, "out"), os.path.join(scratch, "snapshot")
+    compact(spark, log, keys, snapshot)
+    assert spark.read.parquet(snapshot).count() == read_latest(spark, log, keys).count()
+    _same(read_latest(spark, [snapshot, log], keys), read_latest(spark, log, keys))
