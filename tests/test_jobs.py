@@ -26,6 +26,9 @@ def test_correlation_results_append_then_replace(spark, small, scratch):
     correlation_jobs.run_correlation_study(ind, country, target, mode="overwrite")
     after = spark.read.parquet(target)
     assert_same_rows(after.columns, after.collect(), study.columns, study.collect())
+    backups = glob.glob(target + ".replaced-*")
+    assert len(backups) == 1 and spark.read.parquet(backups[0]).count() == 2 * n
+    assert not glob.glob(target + ".staging-*")
 
 
 def test_append_correlation_results_keeps_earlier_rows(spark, small, scratch):
