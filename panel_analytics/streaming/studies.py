@@ -25,6 +25,7 @@ INITIAL = -1
 
 
 def start_study_refresh(spark: SparkSession, base: str, work: str, available_now: bool = True):
+    """Start the stream; its state (ingest store, results, markers, progress) lives in ``work``."""
     indicators = read_table(spark, base, "indicators")
     country = read_table(spark, base, "country")
     store, results, touched = f"{work}/store", f"{work}/results", f"{work}/touched"
@@ -40,13 +41,17 @@ def start_study_refresh(spark: SparkSession, base: str, work: str, available_now
         # Countries of this batch's accepted posts, read back from the store, so a
         # replayed batch (whose posts are already stored) recomputes them again.
         added = (spark.read.parquet(store).where(F.col("outcome") == "accepted")
-                 .join(ids, "post_id", "left_semi").select("countrycode").distinct())
+                 .join(ids, "post_id", "left_semi").select("countrycode").distinct()
+                 .persist())
         countries = country.join(added, "countrycode", "left_semi")
         rows = correlation_study_rows(observations_with_posts(indicators, store), countries)
         tag = F.lit(batch_id).cast("bigint")
+        # Results first, then the marker that makes them current: a stop in between
+        # leaves the previous rows current, and the replayed batch writes both again.
+        rows.withColumn(BATCH, tag).write.mode("append").parquet(results)
         added.select(F.col("countrycode").alias("country"), tag.alias(BATCH)).write.mode(
             "append").parquet(touched)
-        rows.withColumn(BATCH, tag).write.mode("append").parquet(results)
+        added.unpersist()
 
     writer = (stream_table(spark, base, "posted_observations").writeStream
               .foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint"))
@@ -65,8 +70,10 @@ def read_study(spark: SparkSession, work: str) -> DataFrame:
         latest = spark.createDataFrame([], "country string, _latest bigint")
     joined = results.join(latest, "country", "left")
     current = F.coalesce(F.col("_latest"), F.lit(INITIAL)) == F.col(BATCH)
-    return joined.where(current).select("country", "indicatorcode", "targetcode",
-                                        "correlationvalue")
+    # A replayed batch may have written its (identical) rows twice.
+    return (joined.where(current)
+            .dropDuplicates(["country", "indicatorcode", "targetcode", BATCH])
+            .select("country", "indicatorcode", "targetcode", "correlationvalue"))
 
 
 def correlation_study_after_posts(spark: SparkSession, base: str,
