@@ -32,14 +32,15 @@ def _start(stream: DataFrame, sink, checkpoint: str, mode: str = "update",
 
 
 def start_ingest(spark: SparkSession, base: str, store: str, checkpoint: str,
-                 available_now: bool = True):
+                 available_now: bool = True,
+                 max_files_per_trigger: int | None = None):
     """Validate each new post_id once and append its outcome to the ingest store.
 
     Every micro-batch skips post_ids the store already holds, so a retried
     request -- however late -- and a micro-batch replayed after a failure add
     nothing.
     """
-    source = stream_table(spark, base, "posted_observations")
+    source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_posts(batch, store)
@@ -55,7 +56,8 @@ def append_observations_stream(spark: SparkSession, base: str, work: str | None
 
 
 def start_hourly_counts(spark: SparkSession, base: str, out: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """One stateful aggregation per (hour, post_id): copies and the post's outcome.
 
     Copies are counted, not deduplicated, so each task pre-aggregates them
@@ -63,7 +65,7 @@ def start_hourly_counts(spark: SparkSession, base: str, out: str, checkpoint: st
     dropped once the watermark passes it. Rows go to a changelog; the hourly
     counts are its rollup (``read_hourly_counts``).
     """
-    source = stream_table(spark, base, "posted_observations")
+    source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
     rows = (ingest.outcomes_of_rows(source, keep=("received_at",))
             .withWatermark("received_at", POST_LATENESS))
     per_post = (rows.groupBy(F.window("received_at", "1 hour"), "post_id")
@@ -91,9 +93,10 @@ def posted_observations_hourly(spark: SparkSession, base: str, work: str | None
 
 
 def start_latest_values(spark: SparkSession, base: str, out: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """Keep, per posted key, the accepted post with the latest (received_at, post_id)."""
-    source = stream_table(spark, base, "posted_observations")
+    source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
     accepted = (ingest.outcomes_of_rows(source, keep=("received_at",))
                 .where(F.col("reason").isNull() & F.col("year").isNotNull()))
     latest = accepted.groupBy("countrycode", "indicatorcode", "year").agg(

@@ -24,7 +24,9 @@ from .sources import stream_table
 INITIAL = -1
 
 
-def start_study_refresh(spark: SparkSession, base: str, work: str, available_now: bool = True):
+def start_study_refresh(spark: SparkSession, base: str, work: str,
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """Start the stream; its state (ingest store, results, markers, progress) lives in ``work``."""
     indicators = read_table(spark, base, "indicators")
     country = read_table(spark, base, "country")
@@ -53,8 +55,8 @@ def start_study_refresh(spark: SparkSession, base: str, work: str, available_now
             "append").parquet(touched)
         added.unpersist()
 
-    writer = (stream_table(spark, base, "posted_observations").writeStream
-              .foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint"))
+    source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
+    writer = (source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 minutes")
     return writer.start()

@@ -20,8 +20,9 @@ def route_of(path: F.Column) -> F.Column:
 
 
 def start_traffic_windows(spark: SparkSession, base: str, out: str, checkpoint: str,
-                          available_now: bool = True):
-    source = stream_table(spark, base, "lookup_requests")
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
+    source = stream_table(spark, base, "lookup_requests", max_files_per_trigger)
     counts = (source.withWatermark("requested_at", REQUEST_LATENESS)
               .groupBy(F.window("requested_at", "5 minutes"), route_of(F.col("path")).alias("route"))
               .agg(F.count(F.lit(1)).alias("n_requests"),

@@ -107,3 +107,21 @@ def test_compacted_changelog_reads_the_same(spark, small, scratch):
     compact(spark, log, keys, snapshot)
     assert spark.read.parquet(snapshot).count() == read_latest(spark, log, keys).count()
     _same(read_latest(spark, [snapshot, log], keys), read_latest(spark, log, keys))
+
+
+def test_bounded_micro_batches_equal_batch(spark, small, scratch):
+    posted = read_table(spark, small, "posted_observations").toPandas()
+    posted["received_at"] = posted["received_at"].dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+    log = os.path.join(scratch, "log")
+    folder = os.path.join(log, "posted_observations.parquet")
+    os.makedirs(folder)
+    half = len(posted) // 2
+    posted.iloc[:half].to_parquet(os.path.join(folder, "part-0.parquet"), index=False)
+    posted.iloc[half:].to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
+    work = os.path.join(scratch, "work")
+    query = observations.start_ingest(spark, log, f"{work}/store", f"{work}/checkpoint",
+                                      max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 1
+    got = spark.read.parquet(f"{work}/store").select(*ingest.OUTCOME_COLUMNS)
+    _same(got, ingest_jobs.append_observations(spark, small))
