@@ -17,6 +17,7 @@ from ..functions.joins import bounded_broadcast
 from ..functions.validation import is_integer_text, valid_country, valid_indicator, valid_year
 from ..operators.panel import country_keys, series_keys
 from ..presets import CORRELATION_CASES, PREDICTION_YEAR_BOUNDS
+from ..session import shared_dir
 
 SINGLE = ("country", "indicator", "serie")
 DOUBLE = ("correlation", "regression")
@@ -121,8 +122,13 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
     per_year = predictions.groupBy("country", "year").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("regression").alias("route"), F.col("country").alias("key"),
         F.col("year").cast("string").alias("sub"), "n")
-    counts = (n_countries.unionByName(found).unionByName(per_country)
-              .unionByName(per_target).unionByName(per_year))
+    # One row per answerable key, aggregated from the tables and checkpointed to the
+    # shared folder; broadcast when it fits, so a key asked for very often (one
+    # country may draw a large share of the log) is joined where the requests lie.
+    shared_dir(requests.sparkSession)
+    counts = bounded_broadcast(
+        n_countries.unionByName(found).unionByName(per_country)
+        .unionByName(per_target).unionByName(per_year).checkpoint(eager=True))
 
     sub = (F.when(route == "correlation", target)
            .when(route == "regression", year.cast("string")))
