@@ -7,11 +7,9 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# ASCII punctuation except the apostrophe, which may join the letters after it.
-_WORD_AND_MARKS = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.S)
-_PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Characters on which Python's and the tokenizer's notions of white space differ.
 _DISPUTED = re.compile("[\x1c-\x1f]")
 # Texts handled at a time, in characters, so the piece lists of a batch stay small.
@@ -31,25 +29,36 @@ class TextEncoder:
     A byte-level BPE encodes each pre-token alone, and a single space or newline between two
     other characters always starts one. So the ids of a text are those of its space-separated
     pieces in turn, and each distinct piece needs the tokenizer once. Texts with longer runs
-    of white space are cut by a slower pattern. Nothing is approximated.
+    of white space are encoded whole. Nothing is approximated.
 
-    Memory is bounded: pieces and words live in two generations of at most ``max_words`` each;
-    a word still in use moves to the younger before the older is dropped.
+    Memory is bounded: pieces live in two generations of at most ``max_pieces`` each, and one
+    that is still in use moves to the younger before the older is dropped.
     """
 
-    def __init__(self, json: str, max_words: int = 400_000):
+    def __init__(self, json: str, max_pieces: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(json)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._max = max_words
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._max = max_pieces
+        self._newline = self._encode(["\n"])[0]
+        self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_spaced(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space before it, by one call on all of them, a line each."""
+        text = " " + "\n ".join(pieces)
+        found, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = np.append(np.flatnonzero(ids == np.frombuffer(self._newline, "<u4")), len(ids))
+        if len(ends) != len(pieces):  # a piece ends in other white space, which joins the newline
+            return self._encode([" " + piece for piece in pieces])
+        joined, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
+        return [joined[s:e] for s, e in zip((4 * starts).tolist(), (4 * ends).tolist())]
+
     def _cut(self, text: str) -> list[str] | None:
         """Pieces whose ids joined are the text's, a leading space left off all but the first."""
         if _DISPUTED.search(text) or any(s in text for s in self._special):
@@ -60,31 +69,22 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Have the ids of every piece at hand."""
-        known, words, older = self._pieces, self._words, self._older
-        parts = {}
-        for piece in pieces:
-            if piece not in known:
-                text = piece if piece[:1] == "\n" else " " + piece
-                split = _WORD_AND_MARKS.fullmatch(text)
-                parts[piece] = split.groups() if split else (text,)
-        new = []
-        for word in {w for ws in parts.values() for w in ws if w not in words}:
-            if word in older:
-                words[word] = older.pop(word)
-            else:
-                new.append(word)
-        words.update(zip(new, self._encode(new)))
-        for piece, ws in parts.items():
-            known[piece] = words[ws[0]] if len(ws) == 1 else words[ws[0]] + words[ws[1]]
+        if len(self._known) > self._max:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        missing = [piece for piece in pieces if piece not in known]
+        known.update((piece, older[piece]) for piece in missing if piece in older)
+        new = [piece for piece in missing if piece not in older]
+        lines = [piece for piece in new if piece[:1] in ("", "\n")]
+        known.update(zip(lines, self._encode([piece or " " for piece in lines])))
+        if len(lines) < len(new):
+            spaced = [piece for piece in new if piece[:1] not in ("", "\n")]
+            known.update(zip(spaced, self._encode_spaced(spaced)))
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._pieces) > self._max:
-            self._pieces = {}
-        if len(self._words) > self._max:
-            self._words, self._older = {}, self._words
         cuts = [self._cut(text) if text else [] for text in texts]
         self._learn(set().union(*(cut[1:] for cut in cuts if cut)))
-        get = self._pieces.__getitem__
+        get = self._known.__getitem__
         for text, cut in zip(texts, cuts):
             if cut is None:
                 yield self._encode([text])[0]
