@@ -5,10 +5,10 @@ Each function takes the session and the folder of the tables and returns a DataF
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.llm import mixing, simhash, token_files
+from panel_analytics.llm import archives, language, mixing, simhash, token_files
 from panel_analytics.session import fresh_path
 
 
@@ -34,3 +34,21 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints are linked by at most four differing bits."""
     groups = simhash.near_duplicate_groups(_table(spark, tables, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives and return what each record says when read back."""
+    files = archives.write_archives(_table(spark, tables, "pages"), fresh_path(spark, "archives"))
+    return archives.read_archives(spark, files, split_bytes=4 << 20).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _held_out(folds: int, held: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language from a model learned on four fifths of them."""
+    docs = _table(spark, tables, "documents").withColumn("held_out", _held_out(5, 0))
+    model = language.learn_languages(docs.where("not held_out"))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model)

@@ -108,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, id_col: str = "
                 path = attempt_path(folder, ".tok")
                 system, inner = open_filesystem(path)
                 system.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-                out = system.open_output_stream(inner)
+                out = system.open_output_stream(inner, compression=None)
             ids = np.frombuffer(b"".join(pending), dtype="<u4")
             block = pack_block(doc_ids, [len(p) // 4 for p in pending], ids)
             rows.append((shard, len(rows), path, out.tell(), len(block), len(doc_ids), len(ids)))
