@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.llm import archives, language, mixing, simhash, token_files
+from panel_analytics.llm import (archives, language, mixing, quality, simhash, token_files,
+                                 toxicity)
 from panel_analytics.session import fresh_path
 
 
@@ -52,3 +53,19 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").withColumn("held_out", _held_out(5, 0))
     model = language.learn_languages(docs.where("not held_out"))
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document's quality by a machine fitted on labels of four fifths of them."""
+    docs = _table(spark, tables, "documents").withColumn("held_out", _held_out(5, 0))
+    model = quality.learn_quality(docs.where("not held_out"), _table(spark, tables, "labels"))
+    scored = quality.score_quality(docs.select("doc_id", "held_out", "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document's toxicity by labelled examples from two thirds of them."""
+    docs = _table(spark, tables, "documents").withColumn("held_out", _held_out(3, 1))
+    index = toxicity.learn_toxicity(docs.where("not held_out"), _table(spark, tables, "labels"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "held_out", "text"), index)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
