@@ -1,7 +1,8 @@
 """Toxicity by nearest labelled examples under exact TF-IDF cosine.
 
-The vocabulary holds the words whose presence differs between toxic and other examples (a
-chi-squared test), so similarity rests on telling words and not on a text's topic or length.
+The vocabulary holds the words and word beginnings (which catch inflected and compound forms)
+whose presence differs between toxic and other examples by a chi-squared test, so similarity
+rests on telling words and not on a text's topic. How many of them a text holds is a term too.
 Examples lie in an inverted index cut into blocks. Each block keeps the highest weight of every
 word in it, which bounds the cosine of all its examples; blocks are searched from the highest
 bound down, until no bound beats the k-th best cosine. The neighbours vote with a weight that
@@ -25,10 +26,39 @@ from panel_analytics.llm.sampling import bounded_sample
 from panel_analytics.llm.storage import persist
 
 _WORDS = re.compile(r"[^\W\d_]+")
+_BEGINNINGS = (5, 6, 7)
+_LEVELS = 12
 _BLOCK = 64
 _REMEMBERED = 50_000
 
 
+def terms_of(word: str) -> tuple[str, ...]:
+    """The word and its beginnings, the latter marked by a hyphen."""
+    return (word, *(f"{word[:n]}-" for n in _BEGINNINGS if len(word) >= n))
+
+
+class TellingTerms(dict):
+    """Numbers of the vocabulary's terms in each word, worked out when the word is first met."""
+
+    def __init__(self, words: dict[str, int]):
+        super().__init__()
+        self.words = words
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= 10 * _REMEMBERED:
+            self.clear()
+        self[word] = found = tuple(self.words[t] for t in terms_of(word) if t in self.words)
+        return found
+
+
+def vector_key(counts: dict[int, int], vocabulary: int) -> tuple[tuple[int, int], ...]:
+    """Term counts in order, and a term for their sum in half powers of two."""
+    if not counts:
+        return ()
+    level = min(int(2 * np.log2(sum(counts.values()))), _LEVELS - 1)
+    return (*sorted(counts.items()), (vocabulary + level, 1))
+
+
 @dataclass
 class ExampleIndex:
     """Distinct example vectors, their class masses, and the block-max postings over them."""
@@ -73,11 +103,12 @@ class ExampleIndex:
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """(id, toxic, weight, term, n) for every distinct word of each labelled text."""
+    """(id, toxic, weight, term, n) for every distinct term of each labelled text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                terms = Counter(_WORDS.findall((row["text"] or "").lower())) or {"": 1}
+                terms = Counter(_WORDS.findall((row["text"] or "").lower()))
+                terms = Counter(t for w in terms.elements() for t in terms_of(w)) or {"": 1}
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row[name]] * len(terms), kind) for name, kind in
                     (("id", pa.int64()), ("toxic", pa.int32()), ("weight", pa.float64()))]
@@ -89,7 +120,7 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", examples_per_class: int = 4_000, max_words: int = 2_000,
-                   min_chi_squared: float = 15.0) -> ExampleIndex:
+                   min_chi_squared: float = 40.0) -> ExampleIndex:
     """Index about ``examples_per_class`` labelled documents of each class.
 
     Labels are 0 or 1; documents without one, or labelled NULL, teach nothing. Without examples
@@ -113,6 +144,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
               .orderBy(F.desc("chi"), "term").limit(max_words).select("term", "df").collect())
     words = {row["term"]: at for at, row in enumerate(chosen)}
     idf = np.log((n + 1) / (np.array([row["df"] for row in chosen], dtype=float) + 0.5))
+    idf = np.concatenate([idf, np.full(_LEVELS, idf.max(initial=1.0))])
     in_words = F.col("term").isin(list(words))
     rows = terms.groupBy("id", "toxic", "weight").agg(F.sort_array(F.collect_list(
         F.when(in_words, F.struct("term", "n")))).alias("terms")).collect()
@@ -124,15 +156,15 @@ def _index(rows: list, words: dict[str, int], idf: np.ndarray) -> ExampleIndex:
     merged: dict[tuple, list] = {}
     base = [0.0, 0.0]
     for row in rows:
-        held = merged.setdefault(tuple((words[t["term"]], t["n"]) for t in row["terms"]), [0.0, 0.0, row["id"]]) \
-            if row["terms"] else base
+        key = vector_key({words[t["term"]]: t["n"] for t in row["terms"]}, len(words))
+        held = merged.setdefault(key, [0.0, 0.0, row["id"]]) if key else base
         held[0] += row["weight"] * row["toxic"]
         held[1] += row["weight"]
         if row["terms"]:
             held[2] = min(held[2], row["id"])
     keys = sorted(merged, key=lambda key: (max(key, key=lambda t: (idf[t[0]], t)), key))
-    lists: list[tuple[list, list]] = [([], []) for _ in words]
-    block_max = np.zeros((len(words), -(-len(keys) // _BLOCK)))
+    lists: list[tuple[list, list]] = [([], []) for _ in idf]
+    block_max = np.zeros((len(idf), -(-len(keys) // _BLOCK)))
     for example, key in enumerate(keys):
         at, counts = np.array(key).T
         weights = (1 + np.log(counts)) * idf[at]
@@ -160,12 +192,13 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = shared.value
-        words, seen = held.words, {}
+        telling, seen = TellingTerms(held.words), {}
         for batch in batches:
             scores, evidence = [], []
             for text in batch.column(position):
-                telling = [w for w in _WORDS.findall((text.as_py() or "").lower()) if w in words]
-                key = tuple(sorted((words[w], n) for w, n in Counter(telling).items()))
+                words = _WORDS.findall((text.as_py() or "").lower())
+                hits = Counter(term for found in map(telling.__getitem__, words) if found for term in found)
+                key = vector_key(hits, len(held.words))
                 if key not in seen:
                     if len(seen) >= _REMEMBERED:
                         seen.clear()
