@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.llm import (archives, language, mixing, quality, simhash, token_files,
-                                 toxicity)
+from panel_analytics.llm import (archives, cover_tree, language, mixing, multi_index, quality,
+                                 simhash, token_files, toxicity)
 from panel_analytics.session import fresh_path
 
 
@@ -69,3 +69,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     index = toxicity.learn_toxicity(docs.where("not held_out"), _table(spark, tables, "labels"))
     scored = toxicity.score_toxicity(docs.select("doc_id", "held_out", "text"), index)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def highest_inner_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, exactly."""
+    return cover_tree.top_inner_products(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def approximate_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector among all others."""
+    return multi_index.nearest_vectors(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
