@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio:
 def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
     """The mix itself: one row per repetition of a document, cut to ``words`` where partial.
 
-    Adds ``words`` (those the repetition holds) and drops documents of which none are taken.
+    Adds ``words`` (those the repetition holds) and drops documents of which none are taken, such as
+    those without words.
     """
     words = F.expr("transform(sequence(1L, (taken + size - 1) div size), i -> least(size, taken - (i - 1) * size))")
     rows = mixed.where("taken > 0").withColumn("words", F.explode(words))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.llm import (archives, cover_tree, language, mixing, multi_index, quality,
+from panel_analytics.llm import (archives, cover_tree, language, mixing, multi_index, packing, quality,
                                  simhash, token_files, toxicity)
 from panel_analytics.session import fresh_path
 
@@ -79,3 +79,9 @@ def highest_inner_products(spark: SparkSession, tables: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The 10 nearest vectors found for every hundredth vector among all others."""
     return multi_index.nearest_vectors(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens and digest each piece's ids."""
+    return packing.pack_documents(_table(spark, tables, "documents"), end_id=1).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

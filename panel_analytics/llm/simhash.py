@@ -197,3 +197,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     names = persist(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "simhash-names")
     named = persist(rooted.join(names, "root").select("fingerprint", "component_id"), "simhash-named")
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one of the smallest id.
+
+    Rows that share an id are one document and leave one row. Rows without an id all stay, since
+    nothing could name the one to keep. Only ids are joined, so texts are not shuffled while the
+    list of dropped documents is small enough to broadcast.
+    """
+    groups = persist(near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
+                     .select(F.col("doc_id").alias(id_col), "component_id"), "duplicate-groups")
+    dropped = persist(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "dropped")
+    repeated = persist(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+                       .select(id_col), "repeated")
+    kept = docs.join(dropped, id_col, "left_anti")
+    return kept.join(repeated, id_col, "left_anti").unionByName(
+        kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)
