@@ -15,12 +15,12 @@ import argparse
 import sys
 
 from panel_analytics.plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs,
-                                   ingest_jobs, regression_jobs, report_jobs)
+                                   ingest_jobs, regression_jobs, report_jobs, series_jobs)
 from panel_analytics.session import build_session
 from panel_analytics.streaming import observations, studies, traffic
 
 JOB_MODULES = (audit_jobs, correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
-               export_jobs, observations, traffic, studies)
+               export_jobs, series_jobs, observations, traffic, studies)
 
 
 def jobs() -> dict:
@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--master", default=None)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a lookup's argument, such as code=PRT, case=case2 or year=2008")
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
 
@@ -61,8 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     conf = dict(item.split("=", 1) for item in args.conf)
+    settings = {name: int(value) if name == "year" and value.lstrip("-").isdigit() else value
+                for name, value in (item.split("=", 1) for item in args.set)}
     spark = build_session(args.master, f"panel-analytics-{args.job}", conf)
-    result = table[args.job](spark, args.tables)
+    result = table[args.job](spark, args.tables, **settings)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.out)

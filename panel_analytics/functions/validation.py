@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 COUNTRY_PATTERN = "[A-Z]{3}"
 INDICATOR_PATTERN = "^[A-Z.]+$"
-INTEGER_PATTERN = "^-?[0-9]+$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def valid_country(code: Column) -> Column:
@@ -33,6 +33,10 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
 
 
+def is_number_text(text: Column) -> Column:
+    return F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
+
+
 def valid_year(text: Column, low: int, high: int) -> Column:
     """Integer text within [low, high]; digits too long for a number fail."""
     number = text.try_cast("bigint")
@@ -40,10 +44,15 @@ def valid_year(text: Column, low: int, high: int) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """The body parses as one JSON object (nothing before or after it)."""
-    text = F.trim(body)
-    return (F.json_object_keys(body).isNotNull()
-            & text.startswith("{") & text.endswith("}"))
+    """The body is one JSON object, with nothing but white space around it.
+
+    A parser may stop after the first value and ignore what follows. Text that parses both as
+    the only element of an array and as the only member of an object is one complete value. An object that
+    repeats a key is refused, since its readers would disagree on the value.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull())
+    return F.coalesce(alone & body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def _missing(field: Column) -> Column:
@@ -69,5 +78,4 @@ def observation_reason(body: Column, fields: Column) -> Column:
                   F.lit("bad_country"))
             .when(~valid_indicator(f("indicatorcode")), F.lit("bad_indicator"))
             .when(~is_integer_text(f("year")), F.lit("bad_year"))
-            .when(f("value").isNotNull() & ~F.coalesce(f("value").rlike(NUMBER_PATTERN),
-                                                       F.lit(False)), F.lit("bad_value")))
+            .when(f("value").isNotNull() & ~is_number_text(f("value")), F.lit("bad_value")))

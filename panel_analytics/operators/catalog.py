@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import dotted
-from ..functions.joins import bounded_broadcast
 from ..functions.text import shortest_decimal
 from ..operators.panel import country_keys, is_value
 from ..presets import CORRELATION_CASES, PREDICTION_YEAR_BOUNDS, case_by_name
@@ -77,7 +76,7 @@ def get_predictions(predictions: DataFrame, year, country: str | None = None) ->
 
 def _series_names(series: DataFrame) -> DataFrame:
     names = series.select(F.col("seriescode").alias("_code"), F.col("indicatorname").alias("_name"))
-    return bounded_broadcast(names.dropDuplicates(["_code"]))
+    return names.dropDuplicates(["_code"])
 
 
 def correlation_report(correlations: DataFrame, series: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def correlation_report(correlations: DataFrame, series: DataFrame) -> DataFrame:
 
 def prediction_report(predictions: DataFrame, country: DataFrame, series: DataFrame) -> DataFrame:
     """Stored predictions with the country's short name and the label's name attached."""
-    names = bounded_broadcast(country.select(F.col("countrycode").alias("_cc"),
+    names = (country.select(F.col("countrycode").alias("_cc"),
                                              F.col("shortname").alias("_short"))
                               .dropDuplicates(["_cc"]))
     rows = predictions.withColumn("_dotted", dotted("indicator"))
@@ -107,7 +106,7 @@ def convert_codes(correlations: DataFrame, predictions: DataFrame, series: DataF
              .unionByName(predictions.select(F.col("indicator").alias("dashed")))
              .where(F.col("dashed").isNotNull()).distinct()
              .withColumn("dotted", dotted("dashed")))
-    known = bounded_broadcast(series.select(F.col("seriescode").alias("_code")).distinct())
+    known = series.select(F.col("seriescode").alias("_code")).distinct()
     joined = codes.join(known, F.col("dotted") == F.col("_code"), "left")
     return joined.select("dashed", "dotted", F.col("_code").isNotNull().alias("in_series"))
 

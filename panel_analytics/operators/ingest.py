@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.codes import utc_date
-from ..functions.validation import observation_reason
+from ..functions.validation import is_integer_text, is_number_text, observation_reason
 
 OUTCOME_COLUMNS = ["post_id", "countryname", "countrycode", "indicatorname",
                    "indicatorcode", "year", "value", "reason"]
@@ -38,9 +38,27 @@ def outcomes_of_rows(posted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
                          field("year", "int"), field("value", "double"), "reason", *keep)
 
 
+def one_per_post(posted: DataFrame) -> DataFrame:
+    """Each request once. Copies are equal in every column, so they collapse in a hash aggregation."""
+    return posted.distinct()
+
+
 def posted_outcomes(posted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One outcome per post_id (copies are identical, so any copy decides)."""
-    return outcomes_of_rows(posted.dropDuplicates(["post_id"]), keep)
+    return outcomes_of_rows(one_per_post(posted), keep)
+
+
+def posted_fields(posted: DataFrame) -> DataFrame:
+    """One row per post_id with the reason and the six fields as posted, also where it is rejected.
+
+    A year or value that fails its rule is NULL.
+    """
+    fields = F.from_json(F.col("body"), schemas.POSTED_BODY)
+    parsed = one_per_post(posted).withColumn("f", fields).withColumn("reason", observation_reason(F.col("body"), F.col("f")))
+    year, value = F.col("f.year"), F.col("f.value")
+    return parsed.select("post_id", "reason", "f.countryname", "f.countrycode", "f.indicatorname", "f.indicatorcode",
+                         F.when(is_integer_text(year), year.try_cast("int")).alias("year"),
+                         F.when(is_number_text(value), value.try_cast("double")).alias("value"))
 
 
 def accepted_observations(outcomes: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 
 KEY = ["countrycode", "indicatorcode", "year"]
 
@@ -63,7 +62,7 @@ def clean_observations(indicators: DataFrame, country: DataFrame,
     if codes is not None:
         obs = obs.where(F.col("indicatorcode").isin(list(dict.fromkeys(codes))))
     keys = countries if countries is not None else country_keys(country)
-    obs = obs.join(bounded_broadcast(keys.select("countrycode")),
+    obs = obs.join(keys.select("countrycode"),
                    "countrycode", "left_semi")
     return obs.select("countrycode", "indicatorcode", "year", "value")
 
@@ -100,9 +99,9 @@ def quarantine_reason(country: DataFrame, series: DataFrame, indicators: DataFra
     Checks in order: unknown_country, unknown_series, null_year, missing_value.
     Codes are compared exactly, without trimming or case folding.
     """
-    ckeys = bounded_broadcast(country_keys(country).select(
+    ckeys = (country_keys(country).select(
         F.col("countrycode").alias("_ck")).distinct())
-    skeys = bounded_broadcast(series_keys(series).select(
+    skeys = (series_keys(series).select(
         F.col("seriescode").alias("_sk")).distinct())
     rows = (indicators
             .join(ckeys, F.col("countrycode") == F.col("_ck"), "left")
@@ -129,7 +128,7 @@ def select_indicators(indicators: DataFrame, country: DataFrame, codes: Iterable
     rows = indicators.where(F.col("indicatorcode").isin(list(dict.fromkeys(codes))))
     if years is not None:
         rows = rows.where(F.col("year").isin(sorted(set(years))))
-    keys = bounded_broadcast(country_keys(country).select("countrycode").distinct())
+    keys = country_keys(country).select("countrycode").distinct()
     return rows.join(keys, "countrycode", "left_semi")
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.stats import spread
+
 INTERCEPT = "intercept"
 
 
@@ -33,7 +35,8 @@ def moment_stats(df: DataFrame, label: str, features: Sequence[str],
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(a, cols[j]).alias(f"c{i}_{j}"))
+            moment = spread(F.col(a)) if i == j else F.covar_pop(a, cols[j])
+            aggs.append(moment.alias(f"c{i}_{j}"))
     if group:
         return df.groupBy(*group).agg(*aggs)
     return df.agg(*aggs)
@@ -53,6 +56,8 @@ def _solver(p: int, group: Sequence[str], min_rows: int, require_full_rank: bool
                 means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
                 if n < min_rows or not np.all(np.isfinite(cov)):
                     continue
+                constant = np.diag(cov) == 0  # its covariances are rounding noise
+                cov[constant, :] = cov[:, constant] = 0
                 sxx, sxy = cov[1:, 1:], cov[1:, 0]
                 scale = np.sqrt(np.diag(sxx))
                 scale[scale == 0] = 1.0

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..operators.panel import COUNTRY_HEADER, SERIES_HEADER, country_keys, is_value
 from ..session import shared_dir
 
@@ -77,7 +76,7 @@ def trend_slopes(panel: DataFrame, min_years: int = 3) -> DataFrame:
 
 
 def region_year_means(panel: DataFrame, regions: DataFrame) -> DataFrame:
-    joined = panel.join(bounded_broadcast(regions), "countrycode")
+    joined = panel.join(regions, "countrycode")
     return joined.groupBy("region", "indicatorcode", "year").agg(
         F.count(F.lit(1)).alias("n_countries"), F.avg("value").alias("mean_value"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
@@ -143,7 +142,7 @@ def hot_country_share(indicators: DataFrame) -> DataFrame:
 
 
 def missing_value_report(indicators: DataFrame, country: DataFrame) -> DataFrame:
-    keys = bounded_broadcast(country_keys(country).select(F.col("countrycode").alias("_ck"))
+    keys = (country_keys(country).select(F.col("countrycode").alias("_ck"))
                              .distinct())
     rows = indicators.join(keys, F.col("countrycode") == F.col("_ck"), "left")
     v = F.col("value")
@@ -168,7 +167,7 @@ def duplicate_key_report(indicators: DataFrame) -> DataFrame:
                 .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key])
                 .checkpoint(eager=True))
     cond = [indicators[k].eqNullSafe(F.col(f"_{k}")) for k in key]
-    candidates = indicators.join(bounded_broadcast(repeated), cond, "left_semi")
+    candidates = indicators.join(repeated, cond, "left_semi")
     whole = candidates.groupBy(*indicators.columns).agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     valid = is_value(v)
@@ -182,9 +181,9 @@ def duplicate_key_report(indicators: DataFrame) -> DataFrame:
 
 def orphan_codes(indicators: DataFrame, country: DataFrame, series: DataFrame) -> DataFrame:
     """Country and indicator codes of the raw table that the dimensions lack, with row counts."""
-    ckeys = bounded_broadcast(country.where(F.col("countrycode") != F.lit(COUNTRY_HEADER))
+    ckeys = (country.where(F.col("countrycode") != F.lit(COUNTRY_HEADER))
                               .select(F.col("countrycode").alias("code")).distinct())
-    skeys = bounded_broadcast(series.where(F.col("seriescode") != F.lit(SERIES_HEADER))
+    skeys = (series.where(F.col("seriescode") != F.lit(SERIES_HEADER))
                               .select(F.col("seriescode").alias("code")).distinct())
     # One pass over the table: rows per (country, indicator) pair, checkpointed to the
     # shared folder, from which both reports are rolled up.

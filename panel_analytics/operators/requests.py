@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import utc_date
-from ..functions.joins import bounded_broadcast
 from ..functions.validation import is_integer_text, valid_country, valid_indicator, valid_year
 from ..operators.panel import country_keys, series_keys
 from ..presets import CORRELATION_CASES, PREDICTION_YEAR_BOUNDS
@@ -79,7 +78,7 @@ def known_keys(country: DataFrame, series: DataFrame) -> DataFrame:
 def resolve_keys(requests: DataFrame, country: DataFrame, series: DataFrame) -> DataFrame:
     """found / not_found / invalid for each country or series lookup."""
     checked = validate_keys(requests).where(F.col("route").isin("country", "serie"))
-    known = bounded_broadcast(known_keys(country, series).withColumn("_found", F.lit(True)))
+    known = known_keys(country, series).withColumn("_found", F.lit(True))
     joined = checked.join(known, ["route", "key"], "left")
     status = (F.when(~F.col("valid"), F.lit("invalid"))
               .when(F.col("_found"), F.lit("found")).otherwise(F.lit("not_found")))
@@ -126,8 +125,7 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
     # shared folder; broadcast when it fits, so a key asked for very often (one
     # country may draw a large share of the log) is joined where the requests lie.
     shared_dir(requests.sparkSession)
-    counts = bounded_broadcast(
-        n_countries.unionByName(found).unionByName(per_country)
+    counts = (n_countries.unionByName(found).unionByName(per_country)
         .unionByName(per_target).unionByName(per_year).checkpoint(eager=True))
 
     sub = (F.when(route == "correlation", target)
@@ -149,8 +147,8 @@ def answer_requests(requests: DataFrame, country: DataFrame, series: DataFrame,
               .when(route == "indicator", F.lit(200))
               .when(route == "correlation", F.when(target.isNull(), F.lit(404))
                     .otherwise(F.lit(200)))
-              .when(route == "regression", F.when(year.isNull(), F.lit(500))
-                    .when(~year.between(low, high), F.lit(400)).otherwise(F.lit(200))))
+              .when(route == "regression", F.when(~is_integer_text(arg), F.lit(500))
+                    .when(~valid_year(arg, low, high), F.lit(400)).otherwise(F.lit(200))))
     rows = F.when(F.col("is_lookup") & (status == 200), n).otherwise(F.lit(0))
     # A path that is not a lookup reached no service: its route is ''.
     served = F.when(F.col("is_lookup"), route).otherwise(F.lit(""))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import dotted
-from ..functions.joins import bounded_broadcast
 from ..operators import ingest
 from ..operators.panel import clean_values, is_value
 from ..plans.correlation_jobs import correlation_study_rows
@@ -55,7 +54,7 @@ def prediction_error(stored: DataFrame, indicators: DataFrame, country: DataFram
     rows = stored.withColumn("_code", dotted("indicator"))
     # The codes stored predictions are about: a handful, so the literal filter
     # reaches the scan of the panel.
-    codes = bounded_broadcast(rows.select("_code").distinct(), 10_000)
+    codes = rows.select("_code").distinct()
     observed = (clean_values(indicators, country)
                 .join(codes, F.col("indicatorcode") == F.col("_code"), "left_semi")
                 .select(F.col("countrycode").alias("country"), F.col("indicatorcode").alias("_code"),
@@ -83,7 +82,7 @@ def name_conflicts(indicators: DataFrame, country: DataFrame) -> DataFrame:
     dimension. ``kind``: empty, case, space, case_and_space, other.
     """
     names = indicators.groupBy("countrycode", "countryname").agg(F.count(F.lit(1)).alias("n_rows"))
-    dim = bounded_broadcast(country.select("countrycode", "shortname").dropDuplicates(["countrycode"]))
+    dim = country.select("countrycode", "shortname").dropDuplicates(["countrycode"])
     joined = names.join(dim, "countrycode")
     name, short = F.col("countryname"), F.col("shortname")
     kind = (F.when(name.isNull() | (name == ""), F.lit("empty"))
@@ -124,7 +123,7 @@ def posted_revision_history(spark: SparkSession, base: str) -> DataFrame:
     """Accepted posted values of each key over time, beside the cleaned panel value."""
     posted = read_table(spark, base, "posted_observations")
     outcomes = ingest.posted_outcomes(posted, keep=("received_at",))
-    keys = bounded_broadcast(outcomes.where(F.col("reason").isNull())
+    keys = (outcomes.where(F.col("reason").isNull())
                              .select("countrycode", "indicatorcode", "year").distinct())
     panel = clean_values(read_table(spark, base, "indicators"), read_table(spark, base, "country"))
     # Only keys that posts touch are read from the panel.

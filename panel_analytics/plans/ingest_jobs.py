@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..operators.panel import KEY, clean_observations, country_keys
-from ..functions.joins import bounded_broadcast
-from ..sources.sinks import append_table, list_names, path_exists
-from ..sources.tables import read_table
+from ..sources.sinks import append_table, is_committed, list_names
+from ..sources.tables import posts_path, read_posts, read_table
 
 STORE_COLUMNS = ingest.OUTCOME_COLUMNS + ["received_at"]
 
@@ -35,12 +34,12 @@ def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
     statistics skip most of it.
     """
     spark = posted.sparkSession
-    if not path_exists(spark, store):
+    if not is_committed(spark, store):
         return posted
     bounds = posted.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return posted
-    seen = (spark.read.parquet(store).select("post_id")
+    seen = (read_posts(spark, store).select("post_id")
             .where(F.col("post_id").between(bounds["lo"], bounds["hi"])))
     return posted.join(seen, "post_id", "left_anti")
 
@@ -51,26 +50,24 @@ def ingest_posts(posted: DataFrame, store: str) -> DataFrame:
     Copies are dropped first (each task collapses its own copies before the
     shuffle), so even a post retried very many times reaches the join once.
     """
-    once = posted.dropDuplicates(["post_id"])
+    once = ingest.one_per_post(posted)
     fresh = ingest.outcomes_of_rows(unseen_posts(once, store), keep=("received_at",))
     rows = fresh.select(*STORE_COLUMNS, outcome_column().alias("outcome"))
     append_table(rows, store, partition_by=["outcome"])
     return fresh
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store)
-
-
 def observations_with_posts(indicators: DataFrame, store: str) -> DataFrame:
     """The observation table extended by the accepted posts of the store."""
-    spark = indicators.sparkSession
-    if not path_exists(spark, store):
-        return indicators
-    accepted = read_store(spark, store).where(F.col("outcome") == "accepted")
+    accepted = read_posts(indicators.sparkSession, store).where(F.col("outcome") == "accepted")
     return indicators.unionByName(accepted.select(*indicators.columns))
 
 
+def take_in_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Take in every new post for good: later reads of the observation table include the accepted ones."""
+    return ingest_posts(read_table(spark, base, "posted_observations"), posts_path(base))
+
+
 def append_observations(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every posted request: accepted fields or the rejection reason."""
     posted = read_table(spark, base, "posted_observations")
@@ -86,26 +83,19 @@ def rejected_posts_daily(spark: SparkSession, base: str) -> DataFrame:
 def merged_panel(indicators: DataFrame, country: DataFrame, outcomes: DataFrame) -> DataFrame:
     """clean_panel values upserted with accepted posts, the latest post per key winning.
 
-    Posts count when accepted, for a known country and with a value. Panel
-    rows and posts meet in one aggregation by key: the panel side is averaged
-    (clean_panel's value), the post side keeps the latest (received_at,
-    post_id) -- so there is a single shuffle and no join.
+    Posts count when accepted, for a known country and with a value and a year. They are reduced to
+    one row per key first, so the panel meets them in a plain hash aggregation.
     """
+    none = F.lit(None).cast("double")
     panel = clean_observations(indicators, country).select(
-        *KEY, F.col("value").alias("pv"), F.lit(None).cast("struct<received_at:timestamp,"
-                                                            "post_id:bigint,value:double>")
-        .alias("post"))
-    keys = bounded_broadcast(country_keys(country).select("countrycode"))
-    posts = (outcomes.where(F.col("reason").isNull() & F.col("value").isNotNull())
-             .join(keys, "countrycode", "left_semi")
-             .select(*KEY, F.lit(None).cast("double").alias("pv"),
-                     F.struct("received_at", "post_id", "value").alias("post")))
+        *KEY, F.col("value").alias("stored"), none.alias("latest"))
+    accepted = outcomes.where(F.col("value").isNotNull()).join(
+        country_keys(country).select("countrycode"), "countrycode", "left_semi")
+    posts = ingest.latest_posts(accepted).select(*KEY, none.alias("stored"), F.col("value").alias("latest"))
     merged = panel.unionByName(posts).groupBy(*KEY).agg(
-        F.avg("pv").alias("pv"), F.max("post").alias("post"))
-    posted = F.col("post").isNotNull()
-    return merged.select(*KEY, F.when(posted, F.col("post.value")).otherwise(F.col("pv"))
-                         .alias("value"),
-                         F.when(posted, F.lit("posted")).otherwise(F.lit("panel")).alias("source"))
+        F.avg("stored").alias("stored"), F.max("latest").alias("latest"))
+    return merged.select(*KEY, F.coalesce("latest", "stored").alias("value"),
+                         F.when(F.col("latest").isNotNull(), F.lit("posted")).otherwise(F.lit("panel")).alias("source"))
 
 
 def merge_posted_observations(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import column_name, to_dashed
-from ..functions.joins import bounded_broadcast
 from ..operators import matrix as mx
 from ..operators import regression as reg
 from ..operators.panel import country_keys, is_value
@@ -47,7 +46,7 @@ def country_years(indicators: DataFrame, country: DataFrame,
     and a lost executor never sends the job back to the table.
     """
     years = sorted(set(spec.train_years) | set(spec.score_years))
-    regions = bounded_broadcast(country_keys(country).select("countrycode", "region"))
+    regions = country_keys(country).select("countrycode", "region")
     obs = (indicators
            .where(F.col("year").isNotNull() & is_value(F.col("value"))
                   & F.col("indicatorcode").isin(list(spec.matrix_codes))
@@ -115,7 +114,7 @@ def scoring_from(wide: DataFrame, means: DataFrame, spec: RegressionSpec = REGRE
 def _restricted(wide: DataFrame, countries: DataFrame | None) -> DataFrame:
     if countries is None:
         return wide
-    return wide.join(bounded_broadcast(countries.select("countrycode")), "countrycode",
+    return wide.join(countries.select("countrycode"), "countrycode",
                      "left_semi")
 
 

@@ -11,15 +11,11 @@ from ..sources.sinks import write_csv, write_table
 from ..sources.tables import read_table
 
 
-def _panel(spark: SparkSession, base: str, regions_only: bool = False,
-           by_series: bool = False) -> DataFrame:
+def _panel(spark: SparkSession, base: str, regions_only: bool = False) -> DataFrame:
     country = read_table(spark, base, "country")
     countries = panel_ops.region_countries(country, any_region=True) if regions_only else None
     obs = panel_ops.clean_observations(read_table(spark, base, "indicators"), country,
                                        countries=countries)
-    if by_series:
-        # Series-level windows and groupings reuse this partitioning: one shuffle in all.
-        obs = obs.repartition("countrycode", "indicatorcode")
     return panel_ops.merge_repeats(obs)
 
 
@@ -83,32 +79,32 @@ def export_ordered_extract(spark: SparkSession, base: str, out: str) -> DataFram
 
 def series_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Countries, observations and year span of each indicator."""
-    return reports.series_coverage(_panel(spark, base, by_series=True))
+    return reports.series_coverage(_panel(spark, base))
 
 
 def country_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Indicators, observations and year span of each country."""
-    return reports.country_coverage(_panel(spark, base, by_series=True))
+    return reports.country_coverage(_panel(spark, base))
 
 
 def latest_values(spark: SparkSession, base: str) -> DataFrame:
     """Most recent value of every series."""
-    return reports.latest_values(_panel(spark, base, by_series=True))
+    return reports.latest_values(_panel(spark, base))
 
 
 def yoy_growth(spark: SparkSession, base: str) -> DataFrame:
     """Growth over consecutive observed years of every series."""
-    return reports.yoy_growth(_panel(spark, base, by_series=True))
+    return reports.yoy_growth(_panel(spark, base))
 
 
 def rolling_mean_5y(spark: SparkSession, base: str) -> DataFrame:
     """Five-year trailing mean of every series."""
-    return reports.rolling_mean(_panel(spark, base, by_series=True), 5)
+    return reports.rolling_mean(_panel(spark, base), 5)
 
 
 def country_trend_slopes(spark: SparkSession, base: str) -> DataFrame:
     """Linear time trend of every series with at least three years."""
-    return reports.trend_slopes(_panel(spark, base, by_series=True))
+    return reports.trend_slopes(_panel(spark, base))
 
 
 def region_year_means(spark: SparkSession, base: str) -> DataFrame:

@@ -59,3 +59,8 @@ TABLES = {
     "correlation_result": CORRELATION_RESULT,
     "regression_result": REGRESSION_RESULT,
 }
+
+# Outcomes of posted observations, partitioned by outcome (accepted or rejected).
+POST_STORE = ("post_id bigint, countryname string, countrycode string, indicatorname string, "
+              "indicatorcode string, year int, value double, reason string, received_at timestamp, "
+              "outcome string")

@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ever finished; a stopped first write leaves no marker."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

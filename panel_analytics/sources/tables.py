@@ -10,16 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .sinks import is_committed
 
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def posts_path(base: str) -> str:
+    """Where posts taken in for the tables at ``base`` are stored."""
+    return f"{base.rstrip('/')}/ingested_posts"
+
+
+def read_posts(spark: SparkSession, store: str) -> DataFrame:
+    """The outcomes in an ingest store; no rows before its first committed write."""
+    if not is_committed(spark, store):
+        return spark.createDataFrame([], schemas.POST_STORE)
+    return spark.read.schema(schemas.POST_STORE).parquet(store)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one of the panel tables (see ``schemas.TABLES``) from ``base``."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(base, name))
+    """Read one of the panel tables (see ``schemas.TABLES``) from ``base``.
+
+    The observation table includes the accepted posts that were taken in for it.
+    """
+    table = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
+    if name == "indicators" and is_committed(spark, posts_path(base)):
+        accepted = read_posts(spark, posts_path(base)).where("outcome = 'accepted'")
+        table = table.unionByName(accepted.select(*table.columns))
+    return table
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:

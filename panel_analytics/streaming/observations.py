@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest
 from ..plans.ingest_jobs import ingest_posts
 from ..session import fresh_path
+from ..sources.tables import read_posts
 from .changelog import changelog_writer, read_latest, run_to_end
 from .sources import stream_table
 from .state import state_partitions
@@ -43,7 +44,9 @@ def start_ingest(spark: SparkSession, base: str, store: str, checkpoint: str,
     source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # its ids are looked up before its rows are written
         ingest_posts(batch, store)
+        batch.unpersist()
 
     return _start(source, sink, checkpoint, "append", available_now)
 
@@ -52,7 +55,7 @@ def append_observations_stream(spark: SparkSession, base: str, work: str | None
     """Run the ingest stream over the whole log; return one outcome per post_id."""
     work = work or fresh_path(spark, "ingest-stream")
     run_to_end(start_ingest(spark, base, f"{work}/store", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/store").select(*ingest.OUTCOME_COLUMNS)
+    return read_posts(spark, f"{work}/store").select(*ingest.OUTCOME_COLUMNS)
 
 
 def start_hourly_counts(spark: SparkSession, base: str, out: str, checkpoint: str,

@@ -1,6 +1,7 @@
 """The correlation study kept current while observations are posted.
 
-The full study is written once as the starting state. Each micro-batch then
+The observations of the studied indicators are saved once, and the full study over them is
+the starting state. Each micro-batch then
 ingests its posts (once per post_id), finds the countries whose accepted posts
 it added, recomputes the study for those countries only, over the observation
 table plus every accepted post so far, and appends the new rows tagged with
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..plans.correlation_jobs import correlation_study_rows
 from ..plans.ingest_jobs import ingest_posts, observations_with_posts
+from ..presets import CORRELATION_CASES
 from ..session import fresh_path
-from ..sources.sinks import path_exists
-from ..sources.tables import read_table
+from ..sources.sinks import is_committed
+from ..sources.tables import read_posts, read_table
 from .changelog import BATCH, run_to_end
 from .sources import stream_table
 
@@ -31,18 +33,22 @@ def start_study_refresh(spark: SparkSession, base: str, work: str,
     indicators = read_table(spark, base, "indicators")
     country = read_table(spark, base, "country")
     store, results, touched = f"{work}/store", f"{work}/results", f"{work}/touched"
-    if not path_exists(spark, results):
+    observed = f"{work}/observed"
+    if not is_committed(spark, observed):
+        codes = {code for case in CORRELATION_CASES for code in case.codes}
+        indicators.where(F.col("indicatorcode").isin(sorted(codes))).write.mode("overwrite").parquet(observed)
+    indicators = spark.read.schema(indicators.schema).parquet(observed)
+    if not is_committed(spark, results):
         (correlation_study_rows(indicators, country).withColumn(BATCH, F.lit(INITIAL).cast("bigint"))
          .write.mode("append").parquet(results))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         ids = batch.select("post_id").distinct()
         ingest_posts(batch, store)
-        if not path_exists(spark, store):
-            return
         # Countries of this batch's accepted posts, read back from the store, so a
         # replayed batch (whose posts are already stored) recomputes them again.
-        added = (spark.read.parquet(store).where(F.col("outcome") == "accepted")
+        added = (read_posts(spark, store).where(F.col("outcome") == "accepted")
                  .join(ids, "post_id", "left_semi").select("countrycode").distinct()
                  .persist())
         countries = country.join(added, "countrycode", "left_semi")
@@ -54,6 +60,7 @@ def start_study_refresh(spark: SparkSession, base: str, work: str,
         added.select(F.col("countrycode").alias("country"), tag.alias(BATCH)).write.mode(
             "append").parquet(touched)
         added.unpersist()
+        batch.unpersist()
 
     source = stream_table(spark, base, "posted_observations", max_files_per_trigger)
     writer = (source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint"))
@@ -65,7 +72,7 @@ def start_study_refresh(spark: SparkSession, base: str, work: str,
 def read_study(spark: SparkSession, work: str) -> DataFrame:
     """Current study rows: per country, those of the latest batch that recomputed it."""
     results = spark.read.parquet(f"{work}/results")
-    if path_exists(spark, f"{work}/touched"):
+    if is_committed(spark, f"{work}/touched"):
         latest = spark.read.parquet(f"{work}/touched").groupBy("country").agg(
             F.max(BATCH).alias("_latest"))
     else:
