@@ -30,38 +30,34 @@ class Node:
     length: float = 0.0
 
 
+def node_of(points: np.ndarray, rows: np.ndarray) -> Node:
+    centre = points[rows[0]]
+    radius = float(np.linalg.norm(points[rows] - centre, axis=1).max())
+    return Node(centre, radius, rows, length=float(np.linalg.norm(centre)))
+
+
 def build(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """A cover tree of ``points``: children lie more than half a radius apart and cover their
-    members within it. Points too spread out for a few centres to cover stay in one leaf."""
-    rows = np.arange(len(points)) if rows is None else rows
-    own = points[rows]
-    distances = np.linalg.norm(own - own[0], axis=1)
-    node = Node(own[0], float(distances.max()), rows, length=float(np.linalg.norm(own[0])))
-    if len(rows) <= _LEAF or not node.radius:
+    """A cover tree of ``points``: children cover their members within half the parent's radius, and
+    their centres lie further apart than that. Where a few centres cover too little, as in directions without
+    any clusters, the points left are cut into leaves as they stand."""
+    node = node_of(points, np.arange(len(points)) if rows is None else rows)
+    if len(node.rows) <= _LEAF or not node.radius:
         return node
-    scale, left = node.radius / 2, np.arange(len(rows))
-    groups = []
+    left, groups = node.rows, []
     while len(left) and len(groups) < _CENTRES:
-        near = np.linalg.norm(own[left] - own[left[0]], axis=1) <= scale
+        near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= node.radius / 2
         groups.append(left[near])
         left = left[~near]
-    if len(left):  # the rest is cut into leaves as it stands
-        if len(left) > len(rows) // 2:
-            groups = [np.arange(len(rows))]
-        else:
-            groups.append(left)
-        groups = [part for group in groups for part in (
-            np.array_split(group, -(-len(group) // _LEAF)) if group is groups[-1] else [group])]
-        node.children = [build(points, rows[part]) if part is not groups[-1] else _leaf(points, rows[part])
-                         for part in groups]
-    else:
-        node.children = [build(points, rows[group]) for group in groups]
+    if 2 * len(left) > len(node.rows):
+        groups, left = [], node.rows
+    node.children = [build(points, group) for group in groups]
+    if len(left):
+        node.children += [node_of(points, part) for part in np.array_split(left, -(-len(left) // _LEAF))]
     return node
 
 
-def _leaf(points: np.ndarray, rows: np.ndarray) -> Node:
-    own = points[rows]
-    return Node(own[0], float(np.linalg.norm(own - own[0], axis=1).max()), rows, length=float(np.linalg.norm(own[0])))
+def leaves(node: Node) -> list[Node]:
+    return [leaf for child in node.children for leaf in leaves(child)] if node.children else [node]
 
 
 class DualSearch:
@@ -72,9 +68,18 @@ class DualSearch:
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.compared = 0
+        self._seeded: dict[int, int] = {}
 
     def run(self) -> None:
-        self._visit(build(self.queries), build(self.entries))
+        queries, entries = build(self.queries), build(self.entries)
+        # Every query leaf first meets the entry leaf of the likeliest centre, so that pruning has a k-th score.
+        others = leaves(entries)
+        centres = np.stack([leaf.centre for leaf in others])
+        for leaf in leaves(queries):
+            likeliest = others[int((centres @ leaf.centre).argmax())]
+            self._seeded[id(leaf)] = id(likeliest)
+            self._compare(leaf.rows, likeliest.rows)
+        self._visit(queries, entries)
 
     def _bound(self, query: Node, entry: Node) -> float:
         return (query.centre @ entry.centre + query.length * entry.radius
@@ -84,7 +89,8 @@ class DualSearch:
         if self._bound(query, entry) < self.scores[query.rows, -1].min():
             return
         if not query.children and not entry.children:
-            self._compare(query.rows, entry.rows)
+            if self._seeded[id(query)] != id(entry):
+                self._compare(query.rows, entry.rows)
         elif query.children and (query.radius >= entry.radius or not entry.children):
             for child in query.children:
                 self._visit(child, entry)
