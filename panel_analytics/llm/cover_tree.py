@@ -18,6 +18,8 @@ from panel_analytics.llm.storage import persist
 from panel_analytics.llm.vectors import BLOCK_ROWS, is_usable, search_blocks
 
 _LEAF = 128
+# Fewer queries share a leaf, since its bound is that of the worst of them.
+_QUERY_LEAF = 32
 _CENTRES = 32
 
 
@@ -36,12 +38,12 @@ def node_of(points: np.ndarray, rows: np.ndarray) -> Node:
     return Node(centre, radius, rows, length=float(np.linalg.norm(centre)))
 
 
-def build(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
+def build(points: np.ndarray, leaf_rows: int, rows: np.ndarray | None = None) -> Node:
     """A cover tree of ``points``: children cover their members within half the parent's radius, and
     their centres lie further apart than that. Where a few centres cover too little, as in directions without
     any clusters, the points left are cut into leaves as they stand."""
     node = node_of(points, np.arange(len(points)) if rows is None else rows)
-    if len(node.rows) <= _LEAF or not node.radius:
+    if len(node.rows) <= leaf_rows or not node.radius:
         return node
     left, groups = node.rows, []
     while len(left) and len(groups) < _CENTRES:
@@ -50,9 +52,9 @@ def build(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
         left = left[~near]
     if 2 * len(left) > len(node.rows):
         groups, left = [], node.rows
-    node.children = [build(points, group) for group in groups]
+    node.children = [build(points, leaf_rows, group) for group in groups]
     if len(left):
-        node.children += [node_of(points, part) for part in np.array_split(left, -(-len(left) // _LEAF))]
+        node.children += [node_of(points, part) for part in np.array_split(left, -(-len(left) // leaf_rows))]
     return node
 
 
@@ -71,7 +73,7 @@ class DualSearch:
         self._seeded: dict[int, int] = {}
 
     def run(self) -> None:
-        queries, entries = build(self.queries), build(self.entries)
+        queries, entries = build(self.queries, _QUERY_LEAF), build(self.entries, _LEAF)
         # Every query leaf first meets the entry leaf of the likeliest centre, so that pruning has a k-th score.
         others = leaves(entries)
         centres = np.stack([leaf.centre for leaf in others])
