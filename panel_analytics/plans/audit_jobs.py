@@ -14,6 +14,7 @@ from ..functions.codes import dotted
 from ..operators import ingest
 from ..operators.panel import clean_values, is_value
 from ..plans.correlation_jobs import correlation_study_rows
+from ..session import shared_dir
 from ..sources.tables import read_table
 
 CORRELATION_KEY = ["country", "indicatorcode", "targetcode"]
@@ -122,7 +123,8 @@ def revision_history(panel: DataFrame, outcomes: DataFrame) -> DataFrame:
 def posted_revision_history(spark: SparkSession, base: str) -> DataFrame:
     """Accepted posted values of each key over time, beside the cleaned panel value."""
     posted = read_table(spark, base, "posted_observations")
-    outcomes = ingest.posted_outcomes(posted, keep=("received_at",))
+    shared_dir(spark)
+    outcomes = ingest.posted_outcomes(posted, keep=("received_at",)).checkpoint()  # parsed once, read three times
     keys = (outcomes.where(F.col("reason").isNull())
                              .select("countrycode", "indicatorcode", "year").distinct())
     panel = clean_values(read_table(spark, base, "indicators"), read_table(spark, base, "country"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..operators.panel import KEY, clean_observations, country_keys
-from ..sources.sinks import append_table, is_committed, list_names
+from ..sources.sinks import list_names
+from ..sources.stored import stored_batches, write_table
 from ..sources.tables import posts_path, read_posts, read_table
 
 STORE_COLUMNS = ingest.OUTCOME_COLUMNS + ["received_at"]
@@ -34,7 +35,7 @@ def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
     statistics skip most of it.
     """
     spark = posted.sparkSession
-    if not is_committed(spark, store):
+    if not stored_batches(spark, store):
         return posted
     bounds = posted.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -53,10 +54,19 @@ def ingest_posts(posted: DataFrame, store: str) -> DataFrame:
     once = ingest.one_per_post(posted)
     fresh = ingest.outcomes_of_rows(unseen_posts(once, store), keep=("received_at",))
     rows = fresh.select(*STORE_COLUMNS, outcome_column().alias("outcome"))
-    append_table(rows, store, partition_by=["outcome"])
+    write_table(rows, store, partition_by=["outcome"])
     return fresh
 
 
+def compact_posts(spark: SparkSession, store: str) -> None:
+    """Rewrite an ingest store as one batch ordered by post_id, so look-ups skip most of its files.
+
+    Run it while no stream writes to the store; the earlier batches stay on disk, unread.
+    """
+    rows = read_posts(spark, store).repartitionByRange("post_id").sortWithinPartitions("outcome", "post_id")
+    write_table(rows, store, "overwrite", partition_by=["outcome"])
+
+
 def observations_with_posts(indicators: DataFrame, store: str) -> DataFrame:
     """The observation table extended by the accepted posts of the store."""
     accepted = read_posts(indicators.sparkSession, store).where(F.col("outcome") == "accepted")

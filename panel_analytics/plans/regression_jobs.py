@@ -21,7 +21,7 @@ from ..operators import regression as reg
 from ..operators.panel import country_keys, is_value
 from ..presets import REGRESSION, RegressionSpec, with_fill
 from ..session import fresh_path, shared_dir
-from ..sources.sinks import append_table, write_table
+from ..sources.stored import read_stored, stored_batches, write_table
 from ..sources.tables import read_table
 
 
@@ -276,8 +276,12 @@ def regression_scoring_all_regions(spark: SparkSession, base: str) -> DataFrame:
 
 def append_prediction_results(spark: SparkSession, base: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Copy the stored predictions, append a fresh study run, return the table afterwards."""
+    """Copy the stored predictions, append a fresh study run, return the table afterwards.
+
+    A later run into the same folder only appends its study.
+    """
     target = out_dir or fresh_path(spark, "regression_result")
-    append_table(read_table(spark, base, "regression_result"), target)
+    if not stored_batches(spark, target):
+        write_table(read_table(spark, base, "regression_result"), target)
     run_regression_study(*_tables(spark, base), target, mode="append")
-    return spark.read.parquet(target)
+    return read_stored(spark, target)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import panel as panel_ops
 from ..operators import reports
 from ..presets import REGRESSION
-from ..sources.sinks import write_csv, write_table
+from ..sources.sinks import write_csv
+from ..sources.stored import write_table
 from ..sources.tables import read_table
 
 

@@ -11,7 +11,7 @@ from ..operators import ingest
 from ..operators.panel import KEY, clean_panel, country_keys, is_value, region_countries, series_keys
 from ..presets import CORRELATION_CASES
 from ..session import fresh_path
-from ..sources.sinks import append_table
+from ..sources.stored import write_table
 from ..sources.tables import read_table
 from .correlation_jobs import correlation_study_rows
 from .ingest_jobs import ingest_posts, observations_with_posts, unseen_posts
@@ -128,8 +128,8 @@ def refresh_studies(indicators: DataFrame, country: DataFrame, posted: DataFrame
     ingest_posts(posted, store)
     observed = observations_with_posts(indicators, store)
     correlated, predicted = correlation_study_rows(observed, country), regression_study_rows(observed, country)
-    append_table(correlated, correlations)
-    append_table(predicted, predictions)
+    write_table(correlated, correlations)
+    write_table(predicted, predictions)
     none = F.lit(None)
     return correlated.select(
         F.lit("correlation").alias("study"), "country", "indicatorcode", "targetcode", none.cast("int").alias("year"),
@@ -181,6 +181,6 @@ def append_repaired_posts(spark: SparkSession, base: str, store: str) -> None:
     names = country_keys(country).select("countrycode", F.col("shortname").alias("countryname"))
     titles = series_keys(series).select(F.col("seriescode").alias("indicatorcode"), "indicatorname")
     fixed = repair_lost_posts(spark, base).where("repaired").join(names, "countrycode").join(titles, "indicatorcode")
-    append_table(unseen_posts(fixed, store).select(
+    write_table(unseen_posts(fixed, store).select(
         *ingest.OUTCOME_COLUMNS[:-1], F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit("accepted").alias("outcome")), store, ["outcome"])
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit("accepted").alias("outcome")), store, partition_by=["outcome"])

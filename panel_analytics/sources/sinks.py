@@ -1,14 +1,8 @@
-"""Writers for result tables and exports.
-
-Appends rely on Spark's job commit: task output is staged and only moved into
-the table when the whole job succeeds, so a stopped run adds nothing.
-Replacing a table first writes the new content beside it; only then is the old
-folder moved aside (kept, not deleted) and the new one moved in.
-"""
+"""Writers for exports, and what Spark's file system says about written folders."""
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +22,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths under ``folder`` that match a glob pattern (empty if it does not exist)."""
+    plain = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder.rstrip("/"))
+    fs, hpath, _ = _fs(spark, f"{plain}/{pattern}")
+    return [str(status.getPath()) for status in fs.globStatus(hpath) or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -43,49 +44,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path`` in one committed job."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str | None:
-    """Make ``df`` the whole content of the table at ``path``.
-
-    The new content is written to a sibling folder first. Only after that job
-    has committed is the previous folder renamed to ``<path>.replaced-<id>``
-    and the new one renamed to ``path``. Returns the backup location, if any.
-    """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    backup = None
-    if fs.exists(target):
-        backup = f"{path.rstrip('/')}.replaced-{token}"
-        if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(backup)):
-            raise IOError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise IOError(f"could not move new content into {path}")
-    return backup
-
-
-def write_table(df: DataFrame, path: str, mode: str = "append",
-                partition_by: list[str] | None = None) -> None:
-    if mode == "append":
-        append_table(df, path, partition_by)
-    elif mode == "overwrite":
-        replace_table(df, path, partition_by)
-    else:
-        raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-
-
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write CSV with a header row, one folder per partition value if given."""
     writer = df.write.mode("errorifexists").option("header", True)

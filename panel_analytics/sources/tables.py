@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from .sinks import is_committed
+from .stored import read_stored, stored_batches
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,9 +24,7 @@ def posts_path(base: str) -> str:
 
 def read_posts(spark: SparkSession, store: str) -> DataFrame:
     """The outcomes in an ingest store; no rows before its first committed write."""
-    if not is_committed(spark, store):
-        return spark.createDataFrame([], schemas.POST_STORE)
-    return spark.read.schema(schemas.POST_STORE).parquet(store)
+    return read_stored(spark, store, schemas.POST_STORE)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -35,7 +33,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     The observation table includes the accepted posts that were taken in for it.
     """
     table = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
-    if name == "indicators" and is_committed(spark, posts_path(base)):
+    if name == "indicators" and stored_batches(spark, posts_path(base)):
         accepted = read_posts(spark, posts_path(base)).where("outcome = 'accepted'")
         table = table.unionByName(accepted.select(*table.columns))
     return table

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics.plans import (catalog_jobs, correlation_jobs, export_jobs, regression_jobs,
                                    report_jobs)
+from panel_analytics.sources.stored import read_stored, write_table
 from panel_analytics.sources.tables import read_table
 
 from .compare import assert_same_rows
@@ -22,13 +23,28 @@ def test_correlation_results_append_then_replace(spark, small, scratch):
     n = study.count()
     correlation_jobs.run_correlation_study(ind, country, target)
     correlation_jobs.run_correlation_study(ind, country, target)
-    assert spark.read.parquet(target).count() == 2 * n
+    assert read_stored(spark, target).count() == 2 * n
     correlation_jobs.run_correlation_study(ind, country, target, mode="overwrite")
-    after = spark.read.parquet(target)
+    after = read_stored(spark, target)
     assert_same_rows(after.columns, after.collect(), study.columns, study.collect())
-    backups = glob.glob(target + ".replaced-*")
-    assert len(backups) == 1 and spark.read.parquet(backups[0]).count() == 2 * n
-    assert not glob.glob(target + ".staging-*")
+    assert spark.read.parquet(os.path.join(target, "version=1")).count() == 2 * n  # kept
+
+
+def test_stopped_writes_leave_the_table_as_it_was(spark, scratch):
+    target = os.path.join(scratch, "t")
+
+    def stop_before_commit(folder):  # all files moved in, but no marker yet
+        spark.range(100, 107).write.parquet(os.path.join(target, folder))
+        os.remove(os.path.join(target, folder, "_SUCCESS"))
+
+    stop_before_commit("version=1/batch=1")
+    write_table(spark.range(3), target)
+    stop_before_commit("version=2/batch=2")
+    write_table(spark.range(3, 5), target)
+    stop_before_commit("version=3/batch=1")
+    assert sorted(r.id for r in read_stored(spark, target).collect()) == [0, 1, 2, 3, 4]
+    write_table(read_stored(spark, target).where("id > 2"), target, "overwrite")
+    assert sorted(r.id for r in read_stored(spark, target).collect()) == [3, 4]
 
 
 def test_append_correlation_results_keeps_earlier_rows(spark, small, scratch):
@@ -37,6 +53,8 @@ def test_append_correlation_results_keeps_earlier_rows(spark, small, scratch):
     study = correlation_jobs.correlation_study(spark, small)
     both = stored.unionByName(study)
     assert_same_rows(got.columns, got.collect(), both.columns, both.collect())
+    again = correlation_jobs.append_correlation_results(spark, small, os.path.join(scratch, "t"))
+    assert again.count() == both.count() + study.count()
 
 
 def test_append_prediction_results(spark, small, scratch):
@@ -49,8 +67,8 @@ def test_append_prediction_results(spark, small, scratch):
 def test_clean_panel_written_by_year(spark, small, scratch):
     out = os.path.join(scratch, "clean")
     panel = report_jobs.write_clean_panel(spark, small, out)
-    assert glob.glob(os.path.join(out, "year=*"))
-    back = spark.read.parquet(out).select(*panel.columns)
+    assert glob.glob(os.path.join(out, "version=1", "batch=1", "year=*"))
+    back = read_stored(spark, out).select(*panel.columns)
     assert_same_rows(back.columns, back.collect(), panel.columns, panel.collect())
 
 
@@ -58,7 +76,7 @@ def test_split_indicators_partitions_input(spark, small, scratch):
     clean, bad = os.path.join(scratch, "clean"), os.path.join(scratch, "bad")
     report_jobs.split_indicators(spark, small, clean, bad)
     total = read_table(spark, small, "indicators").count()
-    assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == total
+    assert read_stored(spark, clean).count() + read_stored(spark, bad).count() == total
 
 
 def test_matrix_csv_round_trip(spark, small, scratch):
