@@ -8,10 +8,15 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Characters on which Python's and the tokenizer's notions of white space differ.
 _DISPUTED = re.compile("[\x1c-\x1f]")
+# A Latin word and the punctuation after it: two pre-tokens, so their ids need no search for others.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write a byte that is no visible Latin-1 character as one from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173)]
+_BYTE_CHARS = {b: 256 + at for at, b in enumerate(_HIDDEN)}
 # Texts handled at a time, in characters, so the piece lists of a batch stay small.
 _CHUNK_CHARS = 2_000_000
 
@@ -41,6 +46,9 @@ class TextEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._max = max_pieces
         self._newline = self._encode(["\n"])[0]
+        self._model = self._tokenizer.model
+        self._splits_words = (self._tokenizer.normalizer is None
+                              and isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel))
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -59,6 +67,13 @@ class TextEncoder:
         joined, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
         return [joined[s:e] for s, e in zip((4 * starts).tolist(), (4 * ends).tolist())]
 
+    def _encode_word(self, word: str, marks: str) -> bytes:
+        """Ids of a word with a space before it and punctuation behind it."""
+        tokens = self._model.tokenize((" " + word).encode().decode("latin-1").translate(_BYTE_CHARS))
+        if marks:
+            tokens += self._model.tokenize(marks)
+        return array("I", [token.id for token in tokens]).tobytes()
+
     def _cut(self, text: str) -> list[str] | None:
         """Pieces whose ids joined are the text's, a leading space left off all but the first."""
         if _DISPUTED.search(text) or any(s in text for s in self._special):
@@ -74,7 +89,14 @@ class TextEncoder:
         known, older = self._known, self._older
         missing = [piece for piece in pieces if piece not in known]
         known.update((piece, older[piece]) for piece in missing if piece in older)
-        new = [piece for piece in missing if piece not in older]
+        new = []
+        for piece in missing:
+            if piece not in older:
+                word = _WORD.fullmatch(piece) if self._splits_words else None
+                if word:
+                    known[piece] = self._encode_word(*word.groups())
+                else:
+                    new.append(piece)
         lines = [piece for piece in new if piece[:1] in ("", "\n")]
         known.update(zip(lines, self._encode([piece or " " for piece in lines])))
         if len(lines) < len(new):

@@ -20,7 +20,7 @@ def ids_of(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from("ab é1.'!_ \n\t\x1c\x85　ß"), max_size=12), max_size=4))
+@given(st.lists(st.text(alphabet=st.sampled_from("ab é1.,-'!_ \n\t\x1c\x85\xad　ßÀƀª×"), max_size=12), max_size=4))
 def test_ids_equal_those_of_whole_texts(texts):
     assert [np.frombuffer(i, "<u4").tolist() for i in ENCODER.encode(texts)] == [ids_of(t) for t in texts]
 
