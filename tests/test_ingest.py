@@ -118,6 +118,8 @@ def test_ingest_store_is_idempotent(spark, small, scratch):
     assert accepted == ingest_jobs.append_observations(spark, small).where("reason IS NULL").count()
     base = read_table(spark, small, "indicators")
     assert ingest_jobs.observations_with_posts(base, store).count() == base.count() + accepted
+    ingest_jobs.compact_posts(spark, store)
+    assert ingest_jobs.observations_with_posts(base, store).count() == base.count() + accepted
 
 
 def test_daily_counts_partition_the_posts(spark, medium):
