@@ -69,3 +69,15 @@ def test_pieces_cover_every_document_once(docs, empty, window):
 def test_windows_hold_lexical_neighbours():
     topics = [np.repeat(np.arange(t * 100, t * 100 + 10), 3) for t in (0, 1, 2, 0, 1, 2)]
     assert packing.packing_order([t.astype("<u4") for t in topics], 0, 60) == [0, 3, 1, 4, 2, 5]
+
+
+def test_windows_hold_relatives_from_the_whole_table(spark):
+    # Made-up texts: each shares its rare words with one that lies 2,000 rows away.
+    words = [f"{a}{b}" for a in ("zebra", "quartz", "violin", "harbor", "magnet") for b in range(400)]
+    rows = [(i, f"the house was open and {words[i % 2_000]} {words[i % 2_000]} came") for i in range(4_000)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1), end_id=1, window=64)
+    sequences = {}
+    for piece in pieces.collect():
+        sequences.setdefault(piece["doc_id"], set()).add(piece["sequence_id"])
+    assert len(sequences) == 4_000
+    assert sum(bool(sequences[i] & sequences[i + 2_000]) for i in range(2_000)) > 1_000
