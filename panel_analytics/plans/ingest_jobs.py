@@ -6,7 +6,8 @@ columns plus ``post_id`` and ``received_at``) and is the append-only extension
 of the observation table; ``outcome=rejected`` is the quarantine, with the
 reason. Both partitions are written by one job, so a run commits all of its
 outcomes or none, and ``post_id``s already in the store are skipped, so a
-rerun appends nothing twice.
+rerun appends nothing twice. ``outcome=repaired`` holds lost posts that were
+added again with the codes they meant, beside their first outcome.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ..operators import ingest
 from ..operators.panel import KEY, clean_observations, country_keys
 from ..sources.sinks import list_names
 from ..sources.stored import stored_batches, write_table
-from ..sources.tables import posts_path, read_posts, read_table
+from ..sources.tables import added_posts, posts_path, read_posts, read_table
 
 STORE_COLUMNS = ingest.OUTCOME_COLUMNS + ["received_at"]
 
@@ -27,8 +28,8 @@ def outcome_column() -> F.Column:
     return F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
 
 
-def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
-    """Posted rows whose post_id the store does not hold yet.
+def unseen_posts(posted: DataFrame, store: str, repaired: bool = False) -> DataFrame:
+    """Posted rows whose post_id the store does not hold yet, or not yet as ``repaired``.
 
     Only the store's ``post_id`` column within the range of the incoming ids is
     read: the store is appended in arrival order, so Parquet row-group
@@ -40,7 +41,7 @@ def unseen_posts(posted: DataFrame, store: str) -> DataFrame:
     bounds = posted.agg(F.min("post_id").alias("lo"), F.max("post_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return posted
-    seen = (read_posts(spark, store).select("post_id")
+    seen = (read_posts(spark, store).where((F.col("outcome") == "repaired") == repaired).select("post_id")
             .where(F.col("post_id").between(bounds["lo"], bounds["hi"])))
     return posted.join(seen, "post_id", "left_anti")
 
@@ -68,9 +69,8 @@ def compact_posts(spark: SparkSession, store: str) -> None:
 
 
 def observations_with_posts(indicators: DataFrame, store: str) -> DataFrame:
-    """The observation table extended by the accepted posts of the store."""
-    accepted = read_posts(indicators.sparkSession, store).where(F.col("outcome") == "accepted")
-    return indicators.unionByName(accepted.select(*indicators.columns))
+    """The observation table extended by the accepted and repaired posts of the store."""
+    return indicators.unionByName(added_posts(indicators.sparkSession, store).select(*indicators.columns))
 
 
 def take_in_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators.panel import KEY, clean_panel, country_keys, is_value, region_c
 from ..presets import CORRELATION_CASES
 from ..session import fresh_path
 from ..sources.stored import write_table
-from ..sources.tables import read_table
+from ..sources.tables import posts_path, read_table
 from .correlation_jobs import correlation_study_rows
 from .ingest_jobs import ingest_posts, observations_with_posts, unseen_posts
 from .regression_jobs import regression_study_rows
@@ -175,12 +175,18 @@ def repair_lost_posts(spark: SparkSession, base: str) -> DataFrame:
     return repaired_posts(*[read_table(spark, base, name) for name in ("posted_observations", "country", "series")])
 
 
-def append_repaired_posts(spark: SparkSession, base: str, store: str) -> None:
-    """Append repaired posts to an observation store with their catalog names, each post_id once."""
-    country, series = read_table(spark, base, "country"), read_table(spark, base, "series")
-    names = country_keys(country).select("countrycode", F.col("shortname").alias("countryname"))
-    titles = series_keys(series).select(F.col("seriescode").alias("indicatorcode"), "indicatorname")
+def append_repaired_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Add repaired posts to the observation table with their catalog names, each post_id once.
+
+    Returns the added rows. Whether the posts were taken in before makes no difference.
+    """
+    country, series, store = read_table(spark, base, "country"), read_table(spark, base, "series"), posts_path(base)
+    names = country_keys(country).groupBy("countrycode").agg(F.min("shortname").alias("countryname"))
+    titles = (series_keys(series).groupBy(F.col("seriescode").alias("indicatorcode"))
+              .agg(F.min("indicatorname").alias("indicatorname")))
     fixed = repair_lost_posts(spark, base).where("repaired").join(names, "countrycode").join(titles, "indicatorcode")
-    write_table(unseen_posts(fixed, store).select(
-        *ingest.OUTCOME_COLUMNS[:-1], F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit("accepted").alias("outcome")), store, partition_by=["outcome"])
+    fresh = unseen_posts(fixed, store, repaired=True).select(*ingest.OUTCOME_COLUMNS[:-1])
+    write_table(fresh.withColumns({
+        "reason": F.lit(None).cast("string"), "received_at": F.lit(None).cast("timestamp"),
+        "outcome": F.lit("repaired")}), store, partition_by=["outcome"])
+    return fresh

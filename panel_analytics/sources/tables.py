@@ -27,15 +27,19 @@ def read_posts(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, store, schemas.POST_STORE)
 
 
+def added_posts(spark: SparkSession, store: str) -> DataFrame:
+    """The outcomes in an ingest store that belong to the observation table: accepted and repaired posts."""
+    return read_posts(spark, store).where("outcome in ('accepted', 'repaired')")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one of the panel tables (see ``schemas.TABLES``) from ``base``.
 
-    The observation table includes the accepted posts that were taken in for it.
+    The observation table includes the accepted and repaired posts that were taken in for it.
     """
     table = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
     if name == "indicators" and stored_batches(spark, posts_path(base)):
-        accepted = read_posts(spark, posts_path(base)).where("outcome = 'accepted'")
-        table = table.unionByName(accepted.select(*table.columns))
+        table = table.unionByName(added_posts(spark, posts_path(base)).select(*table.columns))
     return table
 
 

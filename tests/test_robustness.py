@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panel_analytics.__main__ import jobs
 from panel_analytics.functions.stats import pearson_from_moments, spread
 from panel_analytics.operators import ingest, requests
 from panel_analytics.operators.regression import fit_ols
@@ -114,3 +115,17 @@ def test_lost_posts_are_repaired(spark):
              for r in series_jobs.repaired_posts(posted, country, series).collect()}
     assert found == {1: ("PRT", "NY.X", True), 2: ("PRT", "NY.X", True), 3: ("PRT", "NY.X", True),
                      4: (None, "NY.X", False)}
+
+
+def test_repaired_posts_are_added_once_after_all_were_taken_in(spark, small, scratch):
+    for name in ("indicators", "country", "series", "posted_observations"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    ingest_jobs.take_in_posts(spark, scratch)
+    before = read_table(spark, scratch, "indicators").count()
+    repaired = series_jobs.repair_lost_posts(spark, small).where("repaired").count()
+    assert repaired > 0
+    added = jobs()["append_repaired_posts"](spark, scratch)
+    assert added.count() == repaired
+    assert series_jobs.append_repaired_posts(spark, scratch).count() == 0
+    ingest_jobs.take_in_posts(spark, scratch)
+    assert read_table(spark, scratch, "indicators").count() == before + repaired
