@@ -11,10 +11,11 @@ from ..operators import ingest
 from ..operators.panel import KEY, clean_panel, country_keys, is_value, region_countries, series_keys
 from ..presets import CORRELATION_CASES
 from ..session import fresh_path
+from ..sources.sinks import is_writable
 from ..sources.stored import write_table
-from ..sources.tables import posts_path, read_table
+from ..sources.tables import added_posts, posts_path, read_table
 from .correlation_jobs import correlation_study_rows
-from .ingest_jobs import ingest_posts, observations_with_posts, unseen_posts
+from .ingest_jobs import ingest_posts, take_in_posts, unseen_posts
 from .regression_jobs import regression_study_rows
 
 SERIES = ["countrycode", "indicatorcode"]
@@ -119,14 +120,8 @@ def series_unit_mismatch(spark: SparkSession, base: str) -> DataFrame:
                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
 
 
-def refresh_studies(indicators: DataFrame, country: DataFrame, posted: DataFrame, store: str,
-                    correlations: str, predictions: str) -> DataFrame:
-    """Take in new posts, rerun both studies over all accepted ones and append the results.
-
-    Posts already in ``store`` are not added again. Each table is written by one committed job.
-    """
-    ingest_posts(posted, store)
-    observed = observations_with_posts(indicators, store)
+def refresh_studies(observed: DataFrame, country: DataFrame, correlations: str, predictions: str) -> DataFrame:
+    """Run both studies and append the results. Each table is written by one committed job."""
     correlated, predicted = correlation_study_rows(observed, country), regression_study_rows(observed, country)
     write_table(correlated, correlations)
     write_table(predicted, predictions)
@@ -138,10 +133,22 @@ def refresh_studies(indicators: DataFrame, country: DataFrame, posted: DataFrame
 
 
 def refresh_studies_from_posts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Both studies over the observations and all accepted posts, stored under ``work``."""
+    """Take in new posts and run both studies over all observations; the results are stored under ``work``.
+
+    Posts are taken in for good, so later reads of the observation table include them. Only where the
+    tables' folder can't be written to are new posts kept under ``work``, for these studies alone.
+    """
     work = work or fresh_path(spark, "studies")
-    tables = [read_table(spark, base, name) for name in ("indicators", "country", "posted_observations")]
-    return refresh_studies(*tables, f"{work}/posts", f"{work}/correlation_result", f"{work}/regression_result")
+    if is_writable(spark, base):
+        take_in_posts(spark, base)
+        observed = read_table(spark, base, "indicators")
+    else:
+        taken, store = posts_path(base), f"{work}/posts"
+        ingest_posts(unseen_posts(read_table(spark, base, "posted_observations"), taken), store)
+        indicators = read_table(spark, base, "indicators")
+        observed = indicators.unionByName(unseen_posts(added_posts(spark, store), taken).select(*indicators.columns))
+    return refresh_studies(observed, read_table(spark, base, "country"),
+                           f"{work}/correlation_result", f"{work}/regression_result")
 
 
 def repaired_posts(posted: DataFrame, country: DataFrame, series: DataFrame) -> DataFrame:

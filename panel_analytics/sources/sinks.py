@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,6 +45,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def is_writable(spark: SparkSession, folder: str) -> bool:
+    """Whether the permissions of ``folder`` let this user add to it; links are followed."""
+    fs, hpath, jvm = _fs(spark, folder)
+    try:
+        target = fs.resolvePath(hpath)
+        if target.toUri().getScheme() == "file":  # local permissions are read from a link itself
+            target = jvm.org.apache.hadoop.fs.Path(jvm.java.io.File(target.toUri().getPath()).getCanonicalPath())
+            fs = jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark.sparkContext._jsc.hadoopConfiguration())
+        else:
+            fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.access(target, jvm.org.apache.hadoop.fs.permission.FsAction.WRITE)
+    except Py4JJavaError as error:
+        if "AccessControlException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write CSV with a header row, one folder per partition value if given."""
     writer = df.write.mode("errorifexists").option("header", True)

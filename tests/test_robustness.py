@@ -13,6 +13,7 @@ from panel_analytics.functions.stats import pearson_from_moments, spread
 from panel_analytics.operators import ingest, requests
 from panel_analytics.operators.regression import fit_ols
 from panel_analytics.plans import catalog_jobs, ingest_jobs, series_jobs
+from panel_analytics.sources.sinks import is_writable
 from panel_analytics.sources.tables import read_table
 from panel_analytics.streaming import observations, studies
 
@@ -129,3 +130,20 @@ def test_repaired_posts_are_added_once_after_all_were_taken_in(spark, small, scr
     assert series_jobs.append_repaired_posts(spark, scratch).count() == 0
     ingest_jobs.take_in_posts(spark, scratch)
     assert read_table(spark, scratch, "indicators").count() == before + repaired
+
+
+def test_refreshed_studies_share_their_posts_with_later_reads(spark, small, scratch):
+    for name in ("indicators", "country", "posted_observations"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    expected = read_table(spark, small, "indicators").count() + \
+        ingest_jobs.append_observations(spark, small).where("reason is null").count()
+    first = series_jobs.refresh_studies_from_posts(spark, scratch).checkpoint()
+    assert read_table(spark, scratch, "indicators").count() == expected
+    os.chmod(scratch, 0o555)
+    try:  # the posts are in the table already, so a read-only folder changes nothing
+        assert not is_writable(spark, scratch)
+        os.symlink(scratch, f"{scratch}-link")
+        assert not is_writable(spark, f"{scratch}-link")
+        same(series_jobs.refresh_studies_from_posts(spark, scratch), first)
+    finally:
+        os.chmod(scratch, 0o755)
