@@ -2,7 +2,8 @@
 
 A node holds a centre and its covering radius. No inner product between the members of two nodes
 can exceed <c, d> + |c| s + |d| r + r s for centres c, d and radii r, s. A pair of nodes is
-dropped when that bound is below the worst k-th score among the queries of its query node.
+dropped when that bound is below the worst k-th score among the queries of its query node. Scores are
+integers, so half of one is left for rounding in the bound; else a tie could be dropped.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ class DualSearch:
                 + entry.length * query.radius + query.radius * entry.radius)
 
     def _visit(self, query: Node, entry: Node) -> None:
-        if self._bound(query, entry) < self.scores[query.rows, -1].min():
+        if self._bound(query, entry) < self.scores[query.rows, -1].min() - 0.5:
             return
         if not query.children and not entry.children:
             if self._seeded[id(query)] != id(entry):

@@ -85,3 +85,13 @@ def test_nearest_vectors_reach_their_recall(spark, vectors):
         total += len(best)
     assert hits >= 0.9 * total
     assert multi_index.nearest_vectors(frame.where("vec_id < 0"), F.lit(True), 5).count() == 0
+
+
+def test_ties_survive_rounding_of_the_bound():
+    query, entries = np.ones((1, 3)), np.array([[0.0] * 3, [1.0] * 3])
+    search = cover_tree.DualSearch(query, np.array([9]), entries, np.array([1, 2]), 1)
+    search.scores[:], search.found[:] = 3, 5  # an equal score of a larger id was found before
+    tree = cover_tree.build(query, 32)
+    search._seeded[id(tree)] = 0
+    search._visit(tree, cover_tree.build(entries, 128))
+    assert search.found.tolist() == [[2]]
