@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.llm import (archives, cover_tree, language, mixing, multi_index, packing, quality,
-                                 simhash, token_files, toxicity)
+from panel_analytics.llm import (archives, clusters, cover_tree, language, licenses, merkle, mixing, multi_index,
+                                 packing, quality, simhash, token_files, toxicity)
 from panel_analytics.session import fresh_path
 
 
@@ -85,3 +85,39 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens and digest each piece's ids."""
     return packing.pack_documents(_table(spark, tables, "documents"), end_id=1).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster all vectors around 16 centroids in three rounds, and digest the centroids."""
+    found = clusters.cluster_vectors(_table(spark, tables, "embeddings"))
+    centroid = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A hash tree over all documents, and whether each one's proof still leads to its root.
+
+    About one document in seven is checked as if its n_chars had changed, which its proof must reveal.
+    """
+    docs = _table(spark, tables, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    found_chars = F.when(changed, F.col("n_chars").cast("decimal(20,0)") + 1).otherwise(F.col("n_chars"))
+    found = merkle.row_digest(*[found_chars if c == "n_chars" else F.col(c) for c in columns])
+    manifest = merkle.merkle_manifest(docs, columns, "doc_id", "lang", keep={"found": found})
+    checked = manifest.withColumns({
+        "proof_sha256": merkle.proof_digest("path"), "folded_root": merkle.folded_root("found", "path")})
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence notices in all documents: where the base ones stand, all labels, and how strict they are."""
+    found = licenses.scan_licenses(_table(spark, tables, "documents").select("doc_id", "text"))
+    base = F.filter("places", lambda place: place["base"])
+    words = F.transform(base, lambda place: place["word"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform(base, lambda place: place["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
