@@ -6,7 +6,8 @@
         run correlation_study --tables <folder> --out <path>
 
 ``--tables`` holds ``<name>.parquet`` for each table. The result is written
-as Parquet (or ``--format csv|json``) in one committed job.
+as Parquet (or ``--format csv|json``) in one committed job. Jobs that write tables
+or keep a stream's state themselves (such as ``write_clean_panel``) do so at ``--out``.
 """
 
 from __future__ import annotations
@@ -14,27 +15,34 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql.streaming import StreamingQuery
+
 from panel_analytics.plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs,
-                                   ingest_jobs, regression_jobs, report_jobs, series_jobs)
+                                   ingest_jobs, post_jobs, regression_jobs, report_jobs, series_jobs)
 from panel_analytics.session import build_session
 from panel_analytics.streaming import observations, studies, traffic
+from panel_analytics.streaming.changelog import run_to_end
 
 JOB_MODULES = (audit_jobs, correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
-               export_jobs, series_jobs, observations, traffic, studies)
+               export_jobs, post_jobs, series_jobs, observations, traffic, studies)
+
 
+def jobs(writers: bool = False) -> dict:
+    """Every public ``(spark, base)`` job of the plan and streaming modules, by name.
 
-def jobs() -> dict:
-    """Every public ``(spark, base)`` job of the plan and streaming modules, by name."""
+    With ``writers``, those that also take ``out`` and write there themselves.
+    """
     found = {}
+    given = ("spark", "base", "out") if writers else ("spark", "base")
     for module in JOB_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             required = (code.co_argcount - len(getattr(fn, "__defaults__", None) or ())
                         if code is not None else -1)
-            if (callable(fn) and not name.startswith("_") and required == 2
+            if (callable(fn) and not name.startswith("_") and required == len(given)
                     and getattr(fn, "__module__", "") == module.__name__
-                    and code.co_varnames[:2] == ("spark", "base")):
+                    and code.co_varnames[:required] == given):
                 found[name] = fn
     return found
 
@@ -54,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
 
-    table = jobs()
+    writers = jobs(writers=True)
+    table = jobs() | writers
     if args.command == "list":
         for name in sorted(table):
             doc = (table[name].__doc__ or "").strip().splitlines()
@@ -66,6 +75,11 @@ def main(argv: list[str] | None = None) -> int:
     settings = {name: int(value) if name == "year" and value.lstrip("-").isdigit() else value
                 for name, value in (item.split("=", 1) for item in args.set)}
     spark = build_session(args.master, f"panel-analytics-{args.job}", conf)
+    if args.job in writers:
+        started = writers[args.job](spark, args.tables, args.out, **settings)
+        if isinstance(started, StreamingQuery):
+            run_to_end(started)
+        return 0
     result = table[args.job](spark, args.tables, **settings)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.codes import utc_date
-from ..functions.validation import is_integer_text, is_number_text, observation_reason
+from ..functions.validation import is_integer_text, is_json_object, is_number_text, observation_reason
 
 OUTCOME_COLUMNS = ["post_id", "countryname", "countrycode", "indicatorname",
                    "indicatorcode", "year", "value", "reason"]
@@ -61,6 +61,13 @@ def posted_fields(posted: DataFrame) -> DataFrame:
                          F.when(is_number_text(value), value.try_cast("double")).alias("value"))
 
 
+def posted_country_names(posted: DataFrame) -> DataFrame:
+    """(post_id, name): the country name of every post, accepted or not, that gives one as text."""
+    given = F.try_variant_get(F.try_parse_json("body"), "$.countryname", "variant")
+    named = one_per_post(posted).where(is_json_object(F.col("body")) & (F.schema_of_variant(given) == "STRING"))
+    return named.select("post_id", F.variant_get(given, "$", "string").alias("name"))
+
+
 def accepted_observations(outcomes: DataFrame) -> DataFrame:
     """Accepted outcomes as observation rows (the six columns of ``indicators``)."""
     return (outcomes.where(F.col("reason").isNull())

@@ -124,9 +124,9 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/version={latest + 1}"
 
 
-def publish_merged_panel(spark: SparkSession, base: str, root: str) -> str:
-    """Write the merged panel as the next version of the cleaned panel under ``root``."""
-    path = next_version_path(spark, root)
+def publish_merged_panel(spark: SparkSession, base: str, out: str) -> str:
+    """Write the merged panel as the next version of the cleaned panel under ``out``."""
+    path = next_version_path(spark, out)
     merge_posted_observations(spark, base).write.mode("errorifexists").partitionBy(
         "year").parquet(path)
     return path

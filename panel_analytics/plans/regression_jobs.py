@@ -20,9 +20,9 @@ from ..operators import matrix as mx
 from ..operators import regression as reg
 from ..operators.panel import country_keys, is_value
 from ..presets import REGRESSION, RegressionSpec, with_fill
-from ..session import fresh_path, shared_dir
-from ..sources.stored import read_stored, stored_batches, write_table
-from ..sources.tables import read_table
+from ..session import shared_dir
+from ..sources.stored import write_table
+from ..sources.tables import append_results, read_table
 
 
 # Scoring rows of every region (aggregates excluded), as opposed to one named region
@@ -276,12 +276,5 @@ def regression_scoring_all_regions(spark: SparkSession, base: str) -> DataFrame:
 
 def append_prediction_results(spark: SparkSession, base: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Copy the stored predictions, append a fresh study run, return the table afterwards.
-
-    A later run into the same folder only appends its study.
-    """
-    target = out_dir or fresh_path(spark, "regression_result")
-    if not stored_batches(spark, target):
-        write_table(read_table(spark, base, "regression_result"), target)
-    run_regression_study(*_tables(spark, base), target, mode="append")
-    return read_stored(spark, target)
+    """Add a fresh study run to the stored predictions and return the table afterwards."""
+    return append_results(regression_study(spark, base), base, "regression_result", out_dir)

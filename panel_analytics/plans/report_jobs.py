@@ -52,13 +52,14 @@ def quarantine_indicators(spark: SparkSession, base: str) -> DataFrame:
                                       read_table(spark, base, "series"))
 
 
-def split_indicators(spark: SparkSession, base: str, clean_out: str,
-                     quarantine_out: str) -> None:
+def split_indicators(spark: SparkSession, base: str, out: str, quarantine: str | None = None) -> None:
     """Write clean rows to one table and quarantined rows with their reason to another.
 
-    Each write is one committed job over the raw table. Reading the table twice
+    The tables lie at ``out`` and ``quarantine``, or in two folders of ``out``. Each write is one
+    committed job over the raw table. Reading the table twice
     costs less than writing a full intermediate copy of it first.
     """
+    clean_out, quarantine_out = (out, quarantine) if quarantine else (f"{out}/clean", f"{out}/quarantine")
     tables = [read_table(spark, base, n) for n in ("indicators", "country", "series")]
     write_table(panel_ops.accepted_rows(*tables), clean_out, "overwrite")
     write_table(panel_ops.quarantined_rows(*tables), quarantine_out, "overwrite")

@@ -13,7 +13,7 @@ from ..presets import CORRELATION_CASES
 from ..session import fresh_path
 from ..sources.sinks import is_writable
 from ..sources.stored import write_table
-from ..sources.tables import added_posts, posts_path, read_table
+from ..sources.tables import added_path, added_posts, posts_path, read_observations, read_table
 from .correlation_jobs import correlation_study_rows
 from .ingest_jobs import ingest_posts, take_in_posts, unseen_posts
 from .regression_jobs import regression_study_rows
@@ -109,7 +109,7 @@ def series_unit_mismatch(spark: SparkSession, base: str) -> DataFrame:
               .select("seriescode", F.lower(F.trim(F.replace(unit, F.lit("％"), F.lit("%")))).alias("unit"))
               .where((F.col("unit") == "%") | F.col("unit").startswith("% of") | (F.col("unit") == "number")))
     posts = ingest.posted_outcomes(read_table(spark, base, "posted_observations"))
-    values = (read_table(spark, base, "indicators").where(is_value(F.col("value")))
+    values = (read_observations(spark, base, ("repaired",)).where(is_value(F.col("value")))
               .select("indicatorcode", "value", F.lit(0).alias("posted"))
               .unionAll(posts.where("reason is null and value is not null")
                         .select("indicatorcode", "value", F.lit(1).alias("posted"))))
@@ -133,22 +133,23 @@ def refresh_studies(observed: DataFrame, country: DataFrame, correlations: str,
 
 
 def refresh_studies_from_posts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Take in new posts and run both studies over all observations; the results are stored under ``work``.
+    """Take in new posts, run both studies over all observations and add their rows to the result tables.
 
-    Posts are taken in for good, so later reads of the observation table include them. Only where the
-    tables' folder can't be written to are new posts kept under ``work``, for these studies alone.
+    Later reads of the observation table include the posts, and lookups of results the studies' rows. Only
+    where the tables' folder can't be written to are new posts and results kept under ``work``.
     """
-    work = work or fresh_path(spark, "studies")
     if is_writable(spark, base):
         take_in_posts(spark, base)
         observed = read_table(spark, base, "indicators")
+        results = added_path(base, "correlation_result"), added_path(base, "regression_result")
     else:
+        work = work or fresh_path(spark, "studies")
+        results = f"{work}/correlation_result", f"{work}/regression_result"
         taken, store = posts_path(base), f"{work}/posts"
         ingest_posts(unseen_posts(read_table(spark, base, "posted_observations"), taken), store)
         indicators = read_table(spark, base, "indicators")
         observed = indicators.unionByName(unseen_posts(added_posts(spark, store), taken).select(*indicators.columns))
-    return refresh_studies(observed, read_table(spark, base, "country"),
-                           f"{work}/correlation_result", f"{work}/regression_result")
+    return refresh_studies(observed, read_table(spark, base, "country"), *results)
 
 
 def repaired_posts(posted: DataFrame, country: DataFrame, series: DataFrame) -> DataFrame:

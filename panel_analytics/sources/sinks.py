@@ -23,10 +23,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def glob_escaped(path: str) -> str:
+    """``path`` as a glob pattern that matches itself alone."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under ``folder`` that match a glob pattern (empty if it does not exist)."""
-    plain = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder.rstrip("/"))
-    fs, hpath, _ = _fs(spark, f"{plain}/{pattern}")
+    fs, hpath, _ = _fs(spark, f"{glob_escaped(folder.rstrip('/'))}/{pattern}")
     return [str(status.getPath()) for status in fs.globStatus(hpath) or []]
 
 

@@ -51,7 +51,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     writer.parquet(f"{path.rstrip('/')}/version={version}/batch={batch}")
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The table as its last committed write left it; with ``schema``, no rows before the first."""
     folders = stored_batches(spark, path)
     if not folders and schema:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..sources.sinks import is_directory
+from ..sources.sinks import glob_escaped, is_directory
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
@@ -21,4 +21,5 @@ def stream_table(spark: SparkSession, base: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    # Only matching names are listed: other folders beside the tables hold what jobs add to them.
+    return reader.parquet(f"{glob_escaped(base.rstrip('/'))}/{name}*.parquet")
