@@ -18,13 +18,14 @@ import sys
 from pyspark.sql.streaming import StreamingQuery
 
 from panel_analytics.plans import (audit_jobs, catalog_jobs, correlation_jobs, export_jobs,
-                                   ingest_jobs, post_jobs, regression_jobs, report_jobs, series_jobs)
+                                   ingest_jobs, post_jobs, quality_jobs, regression_jobs,
+                                   report_jobs, series_jobs)
 from panel_analytics.session import build_session
-from panel_analytics.streaming import observations, studies, traffic
+from panel_analytics.streaming import observations, screening, studies, traffic
 from panel_analytics.streaming.changelog import run_to_end
 
 JOB_MODULES = (audit_jobs, correlation_jobs, regression_jobs, report_jobs, catalog_jobs, ingest_jobs,
-               export_jobs, post_jobs, series_jobs, observations, traffic, studies)
+               export_jobs, post_jobs, quality_jobs, series_jobs, observations, screening, traffic, studies)
 
 
 def jobs(writers: bool = False) -> dict:

@@ -21,9 +21,10 @@ STEP_CELLS = 2_000_000
 
 
 def series_points(panel: DataFrame, least_years: int = 1) -> DataFrame:
-    """One row per series with its points (year, value) in order of year: at most one per calendar year."""
+    """One row per series with its ``years`` in order and their ``values``: at most one per calendar year."""
     points = F.array_sort(F.collect_list(F.struct("year", "value")))
-    return panel.groupBy(*SERIES).agg(points.alias("points")).where(F.size("points") >= least_years)
+    return (panel.groupBy(*SERIES).agg(points.alias("points")).where(F.size("points") >= least_years)
+            .select(*SERIES, F.col("points.year").alias("years"), F.col("points.value").alias("values")))
 
 
 def period_errors(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +102,12 @@ def best_periods(errors: np.ndarray, variation: np.ndarray, least_period: int =
 
 def _periods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        lengths = batch["points"].map(len)
+        lengths = batch["years"].map(len)
         for n, alike in batch.groupby(lengths):
             step = max(1, STEP_CELLS // n ** 2)
             for start in range(0, len(alike), step):
                 some = alike.iloc[start:start + step]
-                years = np.array([[p["year"] for p in points] for points in some["points"]], dtype=np.int64)
-                values = np.array([[p["value"] for p in points] for points in some["points"]], dtype=np.float64)
+                years, values = np.stack(some["years"]).astype(np.int64), np.stack(some["values"])
                 constant = values.min(axis=1) == values.max(axis=1)
                 size = np.abs(values).max(axis=1, keepdims=True)
                 size[size == 0] = 1
