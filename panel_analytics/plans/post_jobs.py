@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, names, versions
 from ..operators.panel import clean_values, country_keys
-from ..session import fresh_path
+from ..session import fresh_path, shared_dir
 from ..sources.stored import read_stored, write_table
 from ..sources.tables import read_observations, read_table
 
@@ -16,7 +16,9 @@ def match_country_names(spark: SparkSession, base: str) -> DataFrame:
     """The country that each written name most likely means, despite misspellings."""
     stored = read_observations(spark, base, ("repaired",)).select(F.col("countryname").alias("name"))
     posted = ingest.posted_country_names(read_table(spark, base, "posted_observations")).select("name")
-    written = stored.unionAll(posted).groupBy("name").agg(F.count("*").alias("n_rows"))
+    shared_dir(spark)
+    # The distinct names are used more than once, the tables behind them read once.
+    written = stored.unionAll(posted).groupBy("name").agg(F.count("*").alias("n_rows")).checkpoint()
     return names.match_names(written, read_table(spark, base, "country"))
 
 
