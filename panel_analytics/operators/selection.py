@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 # Penalties tried, as tenths of a power of ten below the smallest one that leaves no feature.
 PATH = 10.0 ** (-np.arange(31) / 10)
 # Coefficients below this share of the label's standard deviation count as none.
@@ -100,8 +102,9 @@ def select_features(panel: DataFrame, regions: DataFrame, label: str) -> DataFra
     gaps take the feature's mean. One pass sums up each region's moments, and all fits of all penalties need
     only these. Their size is the square of the number of features, whatever the number of rows.
     """
+    shared_dir(panel.sparkSession)
     rows = panel.join(regions.select("countrycode", "region"), "countrycode")
-    labels = rows.where(F.col("indicatorcode") == label).select("countrycode", "year", F.col("value").alias("y"))
+    labels = rows.where(F.col("indicatorcode") == label).select("countrycode", "year", F.col("value").alias("y")).checkpoint()
     others = rows.where(F.col("indicatorcode") != label).join(labels, ["countrycode", "year"])
     n, mean, spread = labels.agg(F.count("*"), F.avg("y"), F.stddev_pop("y")).first()
     result = "indicatorcode string, coefficient double, heldout_rmse double"
@@ -116,8 +119,9 @@ def select_features(panel: DataFrame, regions: DataFrame, label: str) -> DataFra
         [(f["indicatorcode"], at, f["mean"], float(np.sqrt(f["var"] * f["n"] / n))) for at, f in enumerate(chosen)],
         "indicatorcode string, at int, mean double, scale double")
     z = F.struct("at", ((F.col("value") - F.col("mean")) / F.col("scale")).alias("z"))
-    found = (others.join(F.broadcast(scales), "indicatorcode").groupBy("region", "countrycode", "year")
-             .agg(F.collect_list(z).alias("found")).drop("region"))
+    # The list of features reaches the scan, which then reads little of a large catalog's panel.
+    found = (others.where(F.col("indicatorcode").isin([f["indicatorcode"] for f in chosen]))
+             .join(F.broadcast(scales), "indicatorcode").groupBy("countrycode", "year").agg(F.collect_list(z).alias("found")))
     wide = labels.join(regions, "countrycode").join(found, ["countrycode", "year"], "left").select(
         "region", ((F.col("y") - mean) / spread).alias("y"), "found")
     codes = [f["indicatorcode"] for f in chosen]
