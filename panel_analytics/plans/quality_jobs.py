@@ -31,7 +31,9 @@ def select_regression_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _study_panel(spark: SparkSession, base: str) -> DataFrame:
-    return _panel(spark, base, (*study_codes(), UNUSED_CASE1_PREDICTOR), regions_only=True)
+    """The study indicators' observed values, read once for all their uses."""
+    shared_dir(spark)
+    return _panel(spark, base, (*study_codes(), UNUSED_CASE1_PREDICTOR), regions_only=True).checkpoint()
 
 
 def complete_study_panel(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -41,8 +43,7 @@ def complete_study_panel(spark: SparkSession, base: str, out: str | None = None)
     a hidden tenth of the observed values to ``errors``.
     """
     out = out or fresh_path(spark, "study-panel")
-    shared_dir(spark)
-    panel = _study_panel(spark, base).checkpoint()
+    panel = _study_panel(spark, base)
     write_table(completion.hidden_errors(panel), f"{out}/errors", "overwrite")
     write_table(completion.complete_panel(panel), f"{out}/panel", "overwrite")
     return read_stored(spark, f"{out}/panel")
