@@ -17,6 +17,9 @@ _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as one from U+0100 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173)]
 _BYTE_CHARS = {b: 256 + at for at, b in enumerate(_HIDDEN)}
+_SPACE = chr(_BYTE_CHARS[32])
+# Distinct runs of punctuation whose ids are kept.
+_MARKS_REMEMBERED = 10_000
 # Texts handled at a time, in characters, so the piece lists of a batch stay small.
 _CHUNK_CHARS = 2_000_000
 
@@ -51,6 +54,7 @@ class TextEncoder:
                               and isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel))
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -67,12 +71,23 @@ class TextEncoder:
         joined, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
         return [joined[s:e] for s, e in zip((4 * starts).tolist(), (4 * ends).tolist())]
 
+    def _tokenize(self, text: str) -> bytes:
+        """Ids of a single pre-token, given in the vocabulary's own characters."""
+        return array("I", [token.id for token in self._model.tokenize(text)]).tobytes()
+
     def _encode_word(self, word: str, marks: str) -> bytes:
-        """Ids of a word with a space before it and punctuation behind it."""
-        tokens = self._model.tokenize((" " + word).encode().decode("latin-1").translate(_BYTE_CHARS))
-        if marks:
-            tokens += self._model.tokenize(marks)
-        return array("I", [token.id for token in tokens]).tobytes()
+        """Ids of a word with a space before it and punctuation behind it, each encoded once."""
+        ids = self._known.get(word) or self._older.get(word)
+        if ids is None:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+            ids = self._known[word] = self._tokenize(_SPACE + spelled)
+        if not marks:
+            return ids
+        if marks not in self._marks:
+            if len(self._marks) >= _MARKS_REMEMBERED:
+                self._marks.clear()
+            self._marks[marks] = self._tokenize(marks)
+        return ids + self._marks[marks]
 
     def _cut(self, text: str) -> list[str] | None:
         """Pieces whose ids joined are the text's, a leading space left off all but the first."""
@@ -87,16 +102,16 @@ class TextEncoder:
         if len(self._known) > self._max:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
-        missing = [piece for piece in pieces if piece not in known]
-        known.update((piece, older[piece]) for piece in missing if piece in older)
         new = []
-        for piece in missing:
-            if piece not in older:
-                word = _WORD.fullmatch(piece) if self._splits_words else None
-                if word:
-                    known[piece] = self._encode_word(*word.groups())
-                else:
-                    new.append(piece)
+        for piece in pieces.difference(known):
+            if piece in older:
+                known[piece] = older[piece]
+                continue
+            word = _WORD.fullmatch(piece) if self._splits_words else None
+            if word:
+                known[piece] = self._encode_word(*word.groups())
+            else:
+                new.append(piece)
         lines = [piece for piece in new if piece[:1] in ("", "\n")]
         known.update(zip(lines, self._encode([piece or " " for piece in lines])))
         if len(lines) < len(new):
