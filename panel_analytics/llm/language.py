@@ -3,16 +3,18 @@
 A word known from training scores with its log frequency in each language. An unseen word
 falls back to the longest character n-grams of it that are known (five letters down to one),
 scoring with their mean log frequency. A text takes the language with the highest mean.
+Training and prediction split words by one rule: letters and the combining marks on them.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from panel_analytics.llm.sampling import bounded_sample
 from panel_analytics.llm.storage import persist
 
 UNKNOWN = "und"
-_WORDS = re.compile(r"[^\W\d_]+")
-_SPLIT = r"[^\p{L}\p{M}]+"
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _LONGEST = 5
 _WORDS_REMEMBERED = 200_000
+_LETTERS_REMEMBERED = 20_000_000
+# Distinct terms that a training task counts before it hands them on.
+_TERMS_COUNTED = 500_000
 # Words of a text are not independent evidence; no text counts for more than so many.
 _EVIDENCE = 30
 
@@ -48,28 +52,69 @@ def _frequencies(counts: DataFrame, languages: list[str], largest: int) -> dict[
             for row in rows}
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case."""
+    return _WORDS.findall((text or "").lower())
+
+
+def grams_of(word: str, size: int) -> Iterator[str]:
+    """Every n-gram of ``size`` characters of a whole word, its ends marked."""
+    framed = f"^{word}$"
+    return (framed[i:i + size] for i in range(len(framed) - size + 1))
+
+
+def _counted(counts: Counter[tuple[str, str]]) -> pa.RecordBatch:
+    """The counts as rows of (lang, term, n); ``counts`` is empty afterwards."""
+    langs, terms = zip(*counts) if counts else ((), ())
+    rows = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.string()),
+                                       pa.array(counts.values(), pa.int64())], names=["lang", "term", "n"])
+    counts.clear()
+    return rows
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[tuple[str, str]] = Counter()
+    for batch in batches:
+        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            counts.update((lang, word) for word in words_of(text))
+            if len(counts) > _TERMS_COUNTED:
+                yield _counted(counts)
+    yield _counted(counts)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[tuple[str, str]] = Counter()
+    for batch in batches:
+        for lang, word, times in zip(*(column.to_pylist() for column in batch.columns)):
+            for size in range(1, _LONGEST + 1):
+                for gram in grams_of(word, size):
+                    counts[lang, gram] += times
+                    if len(counts) > _TERMS_COUNTED:
+                        yield _counted(counts)
+    yield _counted(counts)
+
+
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     docs_per_language: int = 2_000, max_terms: int = 60_000) -> LanguageModel:
     """Fit on about ``docs_per_language`` labelled documents of each language.
 
     The model holds at most ``max_terms`` words and as many n-grams. Rows without text or
-    language teach nothing; without any labelled text every prediction is ``und``.
+    language teach nothing; without any labelled text every prediction is ``und``. Documents are
+    picked where they are read, so no text is shuffled.
     """
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    picked = bounded_sample(labelled, "lang", "id", docs_per_language).select("id").distinct()
-    texts = docs.join(picked, F.col(id_col) == picked["id"], "left_semi").where(F.col(lang_col).isNotNull())
-    term = F.explode(F.split(F.lower(text_col), _SPLIT))
-    words = persist(texts.select(F.col(lang_col).alias("lang"), term.alias("term")).where("term <> ''")
-                    .groupBy("lang", "term").agg(F.count("*").alias("n")), "language-words")
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sample = bounded_sample(labelled, "lang", "id", docs_per_language).select("lang", "text")
+
+    def summed(rows: DataFrame, count: Callable, name: str) -> DataFrame:
+        found = rows.mapInArrow(count, "lang string, term string, n bigint")
+        return persist(found.groupBy("lang", "term").agg(F.sum("n").alias("n")), name)
+
+    words = summed(sample, _count_words, "language-words")
     languages = sorted(row[0] for row in words.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], {}, {})
-    pieces = F.expr(f"""flatten(transform(sequence(1, {_LONGEST}), n -> transform(
-        sequence(1, greatest(length(framed) - n + 1, 1)), i -> substring(framed, i, n))))""")
-    grams = (words.withColumn("framed", F.concat(F.lit("^"), F.substring("term", 1, 40), F.lit("$")))
-             .select("lang", "n", F.explode(pieces).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n")))
     return LanguageModel(languages, _frequencies(words, languages, max_terms),
-                         _frequencies(persist(grams, "language-grams"), languages, max_terms))
+                         _frequencies(summed(words, _count_grams, "language-grams"), languages, max_terms))
 
 
 class _Scores(dict):
@@ -81,20 +126,19 @@ class _Scores(dict):
         self.table = np.zeros((self.known + _WORDS_REMEMBERED, len(model.languages)), dtype=np.float32)
         if model.words:
             self.table[:self.known] = np.stack(list(model.words.values()))
-        self.used = self.known
+        self.used, self.letters = self.known, 0
 
     def __missing__(self, word: str) -> int:
         if self.used == len(self.table):
             return -1
-        framed = f"^{word[:40]}$"
         for size in range(_LONGEST, 0, -1):
-            found = [self.model.grams[framed[i:i + size]] for i in range(len(framed) - size + 1)
-                     if framed[i:i + size] in self.model.grams]
+            found = Counter(gram for gram in grams_of(word, size) if gram in self.model.grams)
             if found:
-                self.table[self.used] = np.mean(found, axis=0)
+                self.table[self.used] = sum(self.model.grams[gram] * n for gram, n in found.items()) / found.total()
                 break
         self[word] = self.used
         self.used += 1
+        self.letters += len(word)
         return self.used - 1
 
     def forget(self) -> None:
@@ -102,13 +146,13 @@ class _Scores(dict):
         for word in [word for word, at in self.items() if at >= self.known]:
             del self[word]
         self.table[self.known:] = 0
-        self.used = self.known
+        self.used, self.letters = self.known, 0
 
     def mean(self, words: list[str]) -> np.ndarray:
         """Mean log frequency of the words in each language."""
         total = np.zeros(len(self.model.languages))
         for at in range(0, len(words), _WORDS_REMEMBERED // 2):
-            if self.used > self.known + _WORDS_REMEMBERED // 2:
+            if self.used > self.known + _WORDS_REMEMBERED // 2 or self.letters > _LETTERS_REMEMBERED:
                 self.forget()
             some = words[at:at + _WORDS_REMEMBERED // 2]
             total += self.table[np.fromiter(map(self.__getitem__, some), np.int64, len(some))].sum(0)
@@ -132,8 +176,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         for batch in batches:
             names, values = [], []
             for text in batch.column(position):
-                text = (text.as_py() or "").lower()
-                words = _WORDS.findall(text) if languages and any(c.isalpha() for c in text) else []
+                words = words_of(text.as_py()) if languages else []
                 if not words:
                     names.append(UNKNOWN)
                     values.append(0.0)
