@@ -7,6 +7,7 @@ one on reads member after member. It owns the records that start in its range.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -21,6 +22,7 @@ from panel_analytics.llm.storage import attempt_path, open_filesystem, persist,
 _SIGNATURE = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 16
 _BATCH_BYTES = 8 << 20
+_URN = "urn:record:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -31,11 +33,11 @@ def _member(row: dict, date: str) -> bytes:
     block = http if first is not None else http + payload
     fields = {
         "WARC-Type": "response" if first is None else "revisit",
-        "WARC-Record-ID": None if row["id"] is None else f"<urn:record:{row['id']}>",
+        "WARC-Record-ID": None if row["id"] is None else f"<{_URN}{row['id']}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", "", row["url"] or "") or None,
         "WARC-Payload-Digest": f"sha256:{row['digest']}",
-        "WARC-Refers-To": None if first is None else f"<urn:record:{first}>",
+        "WARC-Refers-To": None if first is None else f"<{_URN}{first}>",
         "WARC-Profile": None if first is None else _REVISIT,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -126,27 +128,65 @@ def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[byte
         at = read - len(data)
 
 
+def _headers(lines: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with a space continues the one before."""
+    joined = re.sub(r"\r?\n[ \t]+", " ", lines.decode(errors="replace"))
+    parts = (line.partition(":") for line in re.split("\r?\n", joined)[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in parts if colon}
+
+
+def _digest_agrees(payload: bytes, declared: str) -> bool:
+    """Whether ``algorithm:value``, in base 16 or 32, is the payload's digest; unknown algorithms pass."""
+    name, _, value = declared.partition(":")
+    try:
+        found = hashlib.new(name.lower().replace("-", ""), payload).digest()
+    except (TypeError, ValueError):
+        return True
+    return value.lower().rstrip("=") in (found.hex(), base64.b32encode(found).decode().lower().rstrip("="))
+
+
 def parse_record(record: bytes) -> tuple:
-    """(id, url, type, refers_to, payload_bytes, payload_digest, payload) of a record."""
+    """A record's values, in the order of the columns that ``read_archives`` returns.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any, such as
+    ``warcinfo``. It is held against the declared digest unless it was cut short or stored in
+    transfer coding, since writers then differ in what they digest.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"payload of {fields.get('WARC-Record-ID')} differs from its digest")
-    length = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
-    return (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, number("WARC-Refers-To"),
-            length, digest, payload if kind == "response" else None)
+    fields = _headers(head)
+    payload, http = rest[:int(fields["content-length"])], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(lines)
+    kind, declared = fields["warc-type"].lower(), fields.get("warc-payload-digest", "")
+    name, refers_to = (fields[f].strip("<>") if f in fields else None for f in ("warc-record-id", "warc-refers-to"))
+    length, digest = len(payload), None
+    if kind == "revisit":  # the payload is in another record
+        length = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        digest = declared.removeprefix("sha256:") if re.fullmatch("sha256:[0-9a-f]{64}", declared) else None
+        payload = None
+    else:
+        digest = hashlib.sha256(payload).hexdigest()
+        whole = "warc-truncated" not in fields and "transfer-encoding" not in http
+        if declared not in ("", f"sha256:{digest}") and whole and not _digest_agrees(payload, declared):
+            raise ValueError(f"payload of {name} differs from its digest")
+    number = lambda urn: int(urn.removeprefix(_URN)) if re.fullmatch(_URN + r"-?\d+", urn or "") else None
+    return (number(name), fields.get("warc-target-uri"), kind, number(refers_to), length, digest, payload,
+            name, refers_to)
 
 
 def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
-    """Every record of the files: id, url, record_type, refers_to, payload_bytes,
-    payload_digest (hex SHA-256) and payload (NULL for revisits)."""
+    """Every record of the files, whoever wrote them: id, url, record_type, refers_to, payload_bytes,
+    payload_digest (hex SHA-256), payload, record_id and refers_to_record.
+
+    The last two are the names that records have in the archive; id and refers_to are the numbers in
+    names given by ``write_archives``, else NULL. A revisit has no payload; its payload_bytes and
+    payload_digest are those it declares, NULL where it doesn't.
+    """
     schema = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
-                        ("payload_digest", pa.string()), ("payload", pa.binary())])
+                        ("payload_digest", pa.string()), ("payload", pa.binary()),
+                        ("record_id", pa.string()), ("refers_to_record", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -166,4 +206,4 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 <
     ranges = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     return ranges.repartition(task_count(spark)).mapInArrow(
         read, "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
-              "payload_digest string, payload binary")
+              "payload_digest string, payload binary, record_id string, refers_to_record string")

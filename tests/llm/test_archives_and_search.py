@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -35,6 +38,39 @@ def test_archives_round_trip(spark, scratch, split):
     assert archives.list_archives(spark, scratch).count() == files.count()
 
 
+@pytest.mark.parametrize("split", [150, 32 << 20])
+def test_archives_of_other_writers(spark, scratch, split):
+    # Made-up records as crawlers write them: UUID names, SHA-1 digests in base 32 or none, several types.
+    body = b"<p>hello</p>"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n"
+    records = [("warcinfo", b"software: crawler\r\n", "application/warc-fields", {}, b"software: crawler\r\n"),
+               ("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "application/http; msgtype=request", {}, b""),
+               ("response", http + body, "application/http; msgtype=response", {"WARC-Payload-Digest": sha1}, body),
+               ("response", http + body, "application/http;msgtype=response", {}, body),
+               ("revisit", http, "application/http; msgtype=response",
+                {"WARC-Payload-Digest": sha1, "WARC-Refers-To": "<urn:uuid:2>"}, None),
+               ("conversion", body, "text/plain", {"WARC-Truncated": "length", "WARC-Payload-Digest": "sha1:OLD"}, body)]
+    data = b""
+    for at, (kind, block, content, more, _) in enumerate(records):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{at}>", "Content-Type": content, **more,
+                  "Content-Length": len(block)}
+        head = "WARC/1.0\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+        data += gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+    path = Path(scratch.removeprefix("file:")) / "crawl.warc.gz"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(data)
+    found = archives.read_archives(spark, archives.list_archives(spark, str(path.parent)), split_bytes=split).collect()
+    found.sort(key=lambda r: r["record_id"])
+    assert [(r["record_id"], r["record_type"], r["payload"] and bytes(r["payload"])) for r in found] == [
+        (f"urn:uuid:{at}", kind, payload and bytes(payload)) for at, (kind, _, _, _, payload) in enumerate(records)]
+    assert found[4]["refers_to_record"] == "urn:uuid:2" and {r["id"] for r in found} == {None}
+    assert found[2]["payload_digest"] == hashlib.sha256(body).hexdigest()
+    with pytest.raises(ValueError, match="differs"):
+        archives.parse_record(b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: " + sha1.encode()
+                              + b"\r\nContent-Length: 1\r\n\r\nx\r\n\r\n")
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(2)
