@@ -34,8 +34,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents to which the factorisation machine gives a quality of at least 0.3."""
-    machine = quality.learn_quality(_training(docs, 5, 0), _labels(spark, tables))
-    return quality.score_quality(docs, machine).where(F.col("score") >= MIN_QUALITY).select(docs.columns)
+    known = ("n_chars",)
+    machine = quality.learn_quality(_training(docs, 5, 0), _labels(spark, tables), metadata=known)
+    return quality.score_quality(docs, machine, metadata=known).where(F.col("score") >= MIN_QUALITY).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,10 +45,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents repeated, kept or left out so that the sources' words follow their weights."""
-    mixed = mixing.repeat_documents(mixing.mix_sources(docs))
-    cut = F.col("words") < F.col("size")
-    return mixed.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Whole documents repeated, kept or left out so that the sources' words follow their weights.
+
+    Documents without words go.
+    """
+    return mixing.repeat_documents(mixing.mix_sources(docs)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ A source's share of the mix follows its weight, but never asks for more than ``m
 passes over its words. What a capped source cannot take is shared among the others by weight,
 until none is above its cap. Documents of a source are then repeated whole, and the
 fractional rest is filled with documents in a seeded random order. Where that rest ends inside
-a document, the mix takes only its first words, so a source's words meet its target.
+a document, the plan counts the part that meets the target; the mix itself holds whole documents.
 
 Everything is DataFrame code. Only sums per source and per bucket of the random order are
 shuffled, so a source holding most documents costs no more than the others.
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from panel_analytics.llm.storage import persist
 
 WORD = r"[^\x20\x09-\x0D]+"
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 # Buckets of the random order; only one bucket per source is ever looked at row by row.
 _BUCKET_BITS = 12
 
@@ -104,13 +103,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ratio:
         (F.col("_size") * F.col("passes") + extra).cast("bigint").alias("taken"))
 
 
-def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
-    """The mix itself: one row per repetition of a document, cut to ``words`` where partial.
+def repeat_documents(mixed: DataFrame) -> DataFrame:
+    """The mix itself: one row per repetition of a document, each of them whole.
 
-    Adds ``words`` (those the repetition holds) and drops documents of which none are taken, such as
-    those without words.
+    The document in which a source's target ends is repeated once more if the mix takes at least half
+    of it, so a source misses its target by half a document at most. Documents of which nothing is
+    taken, such as those without words, are dropped.
     """
-    words = F.expr("transform(sequence(1L, (taken + size - 1) div size), i -> least(size, taken - (i - 1) * size))")
-    rows = mixed.where("taken > 0").withColumn("words", F.explode(words))
-    start = F.array_join(F.slice(F.split(text_col, _WORD_END), F.lit(1), F.col("words").cast("int")), "")
-    return rows.withColumn(text_col, F.when(F.col("words") < F.col("size"), start).otherwise(F.col(text_col)))
+    times = F.when(F.col("taken") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(0)
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy")

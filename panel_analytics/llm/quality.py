@@ -122,10 +122,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     marked = docs.select(F.col(id_col).alias("_id")).join(marked, "_id")
-    sample = bounded_sample(marked, "_label", "_id", examples_per_class)
-    texts = docs.join(sample, F.col(id_col) == F.col("_id")).select(
-        F.col("_id").cast("string").alias("id"), F.col(text_col).alias("text"), F.array(*[F.col(m).cast("double") for m in metadata])
-        .cast("array<double>").alias("metadata"), "_label", "sample_weight")
+    # Stored, the sample's size is known, so Spark can send it to the texts instead of shuffling them.
+    sample = persist(bounded_sample(marked, "_label", "_id", examples_per_class), "quality-sample")
+    numbers = F.array(*[F.col(m).cast("double") for m in metadata]).cast("array<double>")
+    texts = docs.select(F.col(id_col).alias("_key"), F.col(text_col).alias("text"), numbers.alias("metadata"))
+    texts = texts.join(sample, F.col("_key") == F.col("_id")).select(
+        F.col("_id").cast("string").alias("id"), "text", "metadata", "_label", "sample_weight")
     size = _WORD_SLOTS + _STEPS * (len(_MARKS) + 9 + len(metadata))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

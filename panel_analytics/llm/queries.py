@@ -58,8 +58,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document's quality by a machine fitted on labels of four fifths of them."""
     docs = _table(spark, tables, "documents").withColumn("held_out", _held_out(5, 0))
-    model = quality.learn_quality(docs.where("not held_out"), _table(spark, tables, "labels"))
-    scored = quality.score_quality(docs.select("doc_id", "held_out", "text"), model)
+    known = ("n_chars",)
+    model = quality.learn_quality(docs.where("not held_out"), _table(spark, tables, "labels"), metadata=known)
+    scored = quality.score_quality(docs.select("doc_id", "held_out", "text", *known), model, metadata=known)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

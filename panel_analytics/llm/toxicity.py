@@ -128,7 +128,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     marked = docs.select(F.col(id_col).alias("id")).join(marked, "id")
-    sample = bounded_sample(marked, "toxic", "id", examples_per_class)
+    # Stored, the sample's size is known, so Spark can send it to the texts instead of shuffling them.
+    sample = persist(bounded_sample(marked, "toxic", "id", examples_per_class), "toxicity-sample")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     terms = persist(_term_counts(texts.select("id", "text", "toxic", F.col("sample_weight").alias("weight"))),
                     "toxicity-terms")

@@ -31,6 +31,17 @@ def test_unseen_words_fall_back_to_their_letters(docs):
     assert scores.model.languages[int(scores.mean(["menschenfreunde"]).argmax())] == "de"
 
 
+def test_words_keep_their_marks_and_their_whole_length(spark):
+    assert language.words_of("हिन्दी été 3x") == ["हिन्दी", "été", "x"]
+    # Made-up texts without spaces that differ only behind a long common beginning.
+    start = "ab" * 30
+    rows = [(i, start + ("xyz" if i % 2 else "uvw") * (20 + i), "x" if i % 2 else "u") for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language.learn_languages(texts.where("doc_id < 30"))
+    assert all(r["lang_pred"] == r["lang"] for r in language.identify_languages(texts.where("doc_id >= 30").select(
+        "doc_id", "text", "lang"), model).collect())
+
+
 def labelled(spark):
     # Made-up rude words and table remains.
     rude, rows = ["dolt", "oaf", "twerp"], []
@@ -80,6 +91,8 @@ def test_quality(spark, docs, empty):
     assert accuracy(rows, "quality") > 0.97
     odd = quality.score_quality(docs, machine).collect()
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
+    clashing = quality.learn_quality(texts.withColumn("sample_weight", F.lit("x")).where("doc_id % 5 <> 1"), labels)
+    assert np.array_equal(clashing.weights, machine.weights)
     blank = quality.learn_quality(texts, labels.where("quality > 1"))
     assert {r["score"] for r in quality.score_quality(texts, blank).collect()} == {0.5}
     sized = docs.withColumn("n", F.when(F.col("doc_id") > 10, F.length("text")))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from panel_analytics.llm import components, mixing, simhash
 
@@ -98,7 +98,8 @@ def test_mix_meets_its_targets(docs, empty):
         assert abs(sum(r["taken"] for r in own) - target[source]) <= 1
     again = {(r["doc_id"], r["taken"]) for r in mixing.mix_sources(docs.repartition(7)).collect()}
     assert again == {(r["doc_id"], r["taken"]) for r in rows}
-    copies = mixing.repeat_documents(mixed).groupBy("doc_id").agg(
-        F.sum(mixing.word_count(F.col("text"))).alias("words")).collect()
-    assert {(r["doc_id"], r["words"]) for r in copies} == {x for x in again if x[1]}
+    texts = {r["doc_id"]: r["text"] for r in rows}
+    copies = Counter(r["doc_id"] for r in mixing.repeat_documents(mixed).collect() if r["text"] == texts[r["doc_id"]])
+    assert copies.total() == mixing.repeat_documents(mixed).count()
+    assert all(abs(copies[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2 for r in rows)
     assert mixing.mix_sources(empty).count() == 0
