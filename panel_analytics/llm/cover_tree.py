@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panel_analytics.llm.sampling import bounded_sample
 from panel_analytics.llm.storage import persist
 from panel_analytics.llm.vectors import BLOCK_ROWS, is_usable, search_blocks
 
@@ -22,6 +23,7 @@ _LEAF = 128
 # Fewer queries share a leaf, since its bound is that of the worst of them.
 _QUERY_LEAF = 32
 _CENTRES = 32
+_MOST_CENTRES = 1_024
 
 
 @dataclass
@@ -115,10 +117,23 @@ class DualSearch:
             self.found[rows[hit]] = np.take_along_axis(names, order, 1)
 
 
+def spread_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` of the points, each the farthest from those before it; none twice."""
+    chosen, apart = [0], np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < count and apart.max() > 0:
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
 def top_inner_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id",
-                       vector_col: str = "embedding", levels: int = 64) -> DataFrame:
+                       vector_col: str = "embedding", levels: int = 64, sample_rows: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest integer inner products with all other rows.
 
+    The trees' top level is shared by all tasks: centres taken from about ``sample_rows`` vectors, to the nearest
+    of which every row belongs. A query is first sent to one block of its likeliest centre, whose k-th score
+    then tells which centres could hold better rows; only their blocks are searched.
+
     Components are first turned into floor(levels * x). ``is_query`` is a condition on the rows. Vectors that
     are NULL, empty or hold a NULL or non-finite component take no part. All vectors must have one length. Queries
     with fewer than k other rows get them all; rows with the query's own id are never returned. Extra
@@ -128,7 +143,41 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_
     rows = persist(vectors.where(is_usable(vector)).select(
         F.col(id_col).cast("bigint").alias("id"), is_query.alias("is_query"),
         F.transform(vector, lambda x: F.floor(x * levels).cast("double")).alias("vector")), "top-k-vectors")
-    blocks = -(-rows.count() // BLOCK_ROWS) or 1
+    sample = bounded_sample(rows.withColumn("all", F.lit(1)), "all", "id", sample_rows).orderBy("id").select("vector").toPandas()
+    wanted = min(max(rows.count() // BLOCK_ROWS, _CENTRES), _MOST_CENTRES)
+    centres = spread_centres(np.stack(sample["vector"]) if len(sample) else np.zeros((1, 1)), wanted)
+
+    def assign(batches):
+        for some in batches:
+            if len(some):
+                points = np.stack(some["vector"])
+                nearest = ((centres ** 2).sum(1) - 2 * points @ centres.T).argmin(axis=1)
+                yield some.assign(centre=nearest, distance=np.linalg.norm(points - centres[nearest], axis=1))
+
+    rows = persist(rows.mapInPandas(
+        assign, "id bigint, is_query boolean, vector array<double>, centre int, distance double"), "top-k-centres")
+    held, radius = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
+    for centre, count, farthest in rows.groupBy("centre").agg(F.count("*"), F.max("distance")).collect():
+        held[centre], radius[centre] = count, farthest
+    pieces = -(-held // BLOCK_ROWS)
+
+    def block(piece):
+        return F.shiftleft(F.col("centre").cast("bigint"), 32) + piece
+
+    def likeliest(batches):
+        for some in batches:
+            if len(some):
+                scores = np.stack(some["vector"]) @ centres.T
+                yield some.assign(centre=np.where(held > k, scores, -np.inf).argmax(axis=1))
+
+    def promising(batches):
+        for some in batches:
+            if len(some):
+                points = np.stack(some["vector"])
+                bounds = points @ centres.T + np.linalg.norm(points, axis=1)[:, None] * radius
+                # Scores are integers, so half of one is left for rounding.
+                near = (bounds >= some["least"].to_numpy()[:, None] - 0.5) & (held > 0)
+                yield some[["id", "vector"]].assign(centres=[np.flatnonzero(row) for row in near])
 
     def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(entries) or not len(queries):
@@ -140,6 +189,17 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_
         return pd.DataFrame({"query_id": found.query_ids[row], "vec_id": found.found[row, place],
                              "score": found.scores[row, place].astype(np.int64)})
 
-    entries = rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    return search_blocks(entries, rows.where("is_query").select("id", "vector"), blocks,
+    count = F.lit(pieces.tolist())[F.col("centre")]
+    own_piece = F.pmod(F.xxhash64("id"), F.greatest(count, F.lit(1)))
+    entries = rows.select("id", "vector", block(own_piece).alias("block"))
+    queries = rows.where("is_query").select("id", "vector")
+    first = queries.mapInPandas(likeliest, "id bigint, vector array<double>, centre int").select(
+        "id", "vector", block(own_piece).alias("block"))
+    least = persist(search_blocks(entries, first, search, k, "bigint", F.desc("score")).where(F.col("rank") == k)
+                    .select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least")), "top-k-least")
+    sent = persist(queries.join(least, "id", "left").fillna(float("-inf"), ["least"]).mapInPandas(
+        promising, "id bigint, vector array<double>, centres array<int>"), "top-k-queries")
+    visits = sent.select("id", "vector", F.explode("centres").alias("centre")).select(
+        "id", "vector", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("piece"), "centre")
+    return search_blocks(entries, visits.select("id", "vector", block(F.col("piece")).alias("block")),
                          search, k, "bigint", F.desc("score"))

@@ -85,13 +85,21 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id"
     for cell, count in filed.groupBy("cell").count().collect():
         sizes[cell] = count
     total = int(sizes.sum())
+    # Neighbouring cells share a block, and a large cell is spread over several.
+    ends = np.cumsum(sizes)
+    first_block = (ends - sizes) // BLOCK_ROWS
+    last_block = np.maximum(ends - 1, ends - sizes) // BLOCK_ROWS
+
+    def blocks_of(pairs: list[int]) -> np.ndarray:
+        return np.unique(np.concatenate([np.arange(first_block[pair], last_block[pair] + 1) for pair in pairs]))
 
     def walk(batches):
         for rows in batches:
             if len(rows):
                 own = np.stack(rows["vector"])
                 first, second = squared_distances(own[:, :half], halves[0]), squared_distances(own[:, half:], halves[1])
-                yield rows.assign(cells=[nearest_pairs(a, b, sizes, max(share * total, k + 1)) for a, b in zip(first, second)])
+                cells = [nearest_pairs(a, b, sizes, max(share * total, k + 1)) for a, b in zip(first, second)]
+                yield rows.assign(cells=cells, blocks=[blocks_of(pairs) for pairs in cells])
 
     def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(entries) or not len(queries):
@@ -117,11 +125,10 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id"
             parts.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[close][order], "score": exact[order]}))
         return pd.concat(parts)
 
-    # A block takes whole cells, but large cells are cut so that no block outgrows a task.
-    blocks = -(-total // BLOCK_ROWS) or 1
-    cuts = F.create_map(*[F.lit(int(x)) for cell in np.flatnonzero(sizes > BLOCK_ROWS // 4)
-                          for x in (cell, -(-sizes[cell] // (BLOCK_ROWS // 4)))]) if (sizes > BLOCK_ROWS // 4).any() else None
-    piece = F.lit(0) if cuts is None else F.pmod(F.col("id"), F.coalesce(cuts[F.col("cell").cast("int")], F.lit(1)))
-    entries = filed.select("id", "vector", "cell", F.pmod(F.xxhash64("cell", piece), F.lit(blocks)).alias("block"))
-    queries = filed.where("is_query").select("id", "vector").mapInPandas(walk, "id bigint, vector array<double>, cells array<bigint>")
-    return search_blocks(entries, persist(queries, "multi-index-queries"), blocks, search, k, "double", F.asc("score"))
+    entries = filed.select("id", "vector", "cell", (
+        F.lit(first_block.tolist())[F.col("cell").cast("int")]
+        + F.pmod(F.xxhash64("id"), F.lit((last_block - first_block + 1).tolist())[F.col("cell").cast("int")])).alias("block"))
+    queries = persist(filed.where("is_query").select("id", "vector").mapInPandas(
+        walk, "id bigint, vector array<double>, cells array<bigint>, blocks array<bigint>"), "multi-index-queries")
+    visits = queries.select("id", "vector", "cells", F.explode("blocks").alias("block"))
+    return search_blocks(entries, visits, search, k, "double", F.asc("score"))

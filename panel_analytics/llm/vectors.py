@@ -19,25 +19,20 @@ def is_usable(vector: Column, allow_zero: bool = True) -> Column:
     return F.coalesce(good if allow_zero else good & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def search_blocks(entries: DataFrame, queries: DataFrame, blocks: int,
-                  search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], k: int,
-                  score_type: str, best_first: Column) -> DataFrame:
-    """Run ``search`` on every pair of an entry block and a query group; keep each query's k best.
+def search_blocks(entries: DataFrame, visits: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+                  k: int, score_type: str, best_first: Column) -> DataFrame:
+    """Run ``search`` on every block with the queries that visit it; keep each query's k best.
 
-    ``entries`` has a ``block`` from 0 to ``blocks`` - 1 of bounded size, both have an ``id``. A pair returns at most k rows
-    (query_id, vec_id, score) per query, so what is merged grows with the blocks, not the entries.
+    ``entries`` has a ``block`` of bounded size, ``visits`` a row for every query and ``block`` it is sent to; both
+    have an ``id``. A block goes only where queries ask for it, once for every ``QUERY_ROWS`` of them. A
+    search returns at most k rows (query_id, vec_id, score) per query, so what is merged grows with the visits.
     """
-    groups = -(-queries.count() // QUERY_ROWS) or 1
-
-    def numbers(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-
-    grouped = queries.select(*[F.col(c).alias(c) for c in queries.columns],
-                             F.pmod(F.xxhash64("id"), F.lit(groups)).alias("query_group"))
-    spread = grouped.withColumn("block", numbers(blocks))
-    copies = entries.withColumn("query_group", numbers(groups))
+    groups = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("groups"))
+    asked = visits.join(groups, "block").withColumn("query_group", F.pmod(F.xxhash64("id"), "groups")).drop("groups")
+    copies = entries.join(groups, "block").withColumn(
+        "query_group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1))).drop("groups")
     keys = ["block", "query_group"]
-    found = copies.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
+    found = copies.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
         search, f"query_id bigint, vec_id bigint, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
