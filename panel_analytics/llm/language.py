@@ -57,10 +57,10 @@ def words_of(text: str | None) -> list[str]:
     return _WORDS.findall((text or "").lower())
 
 
-def grams_of(word: str, size: int) -> Iterator[str]:
+def grams_of(word: str, size: int) -> list[str]:
     """Every n-gram of ``size`` characters of a whole word, its ends marked."""
     framed = f"^{word}$"
-    return (framed[i:i + size] for i in range(len(framed) - size + 1))
+    return [framed[i:i + size] for i in range(len(framed) - size + 1)]
 
 
 def _counted(counts: Counter[tuple[str, str]]) -> pa.RecordBatch:
@@ -123,6 +123,8 @@ class _Scores(dict):
     def __init__(self, model: LanguageModel):
         super().__init__((word, at) for at, word in enumerate(model.words))
         self.model, self.known = model, len(model.words)
+        self.grams = {gram: at for at, gram in enumerate(model.grams)}
+        self.gram_table = np.array(list(model.grams.values()), dtype=np.float32)
         self.table = np.zeros((self.known + _WORDS_REMEMBERED, len(model.languages)), dtype=np.float32)
         if model.words:
             self.table[:self.known] = np.stack(list(model.words.values()))
@@ -132,9 +134,9 @@ class _Scores(dict):
         if self.used == len(self.table):
             return -1
         for size in range(_LONGEST, 0, -1):
-            found = Counter(gram for gram in grams_of(word, size) if gram in self.model.grams)
+            found = [at for at in map(self.grams.get, grams_of(word, size)) if at is not None]
             if found:
-                self.table[self.used] = sum(self.model.grams[gram] * n for gram, n in found.items()) / found.total()
+                self.table[self.used] = self.gram_table.take(found, axis=0).sum(0) / len(found)
                 break
         self[word] = self.used
         self.used += 1
