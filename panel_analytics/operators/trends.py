@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ FLOOR = 1e-9
 # Scores this close are equal.
 TIE = 1e-9
 # Numbers that one step of the search may hold for all its series together.
-STEP_CELLS = 2_000_000
+STEP_CELLS = 500_000
 
 
 def series_points(panel: DataFrame, least_years: int = 1) -> DataFrame:
@@ -27,100 +27,115 @@ def series_points(panel: DataFrame, least_years: int = 1) -> DataFrame:
             .select(*SERIES, F.col("points.year").alias("years"), F.col("points.value").alias("values")))
 
 
-def period_errors(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared error and slope of the line through points i to j of every series, as [series, i, j].
+def period_errors(x: np.ndarray, y: np.ndarray, least_period: int = LEAST_PERIOD) -> tuple[np.ndarray, np.ndarray]:
+    """Squared error and slope of the line through points i to j of every series, as [i, j, series].
 
-    Rows of ``x`` and ``y`` are series. The lines grow by one point at a time, each adding its own share
-    of the error, so nearly straight periods don't lose theirs in the difference of large sums.
+    Columns of ``x`` and ``y`` are series. Only points at which a period can start are worked on: the first,
+    and those with a whole period on either side. The lines grow by one point at a time, each adding its own
+    share of the error, so nearly straight periods don't lose theirs in the difference of large sums.
     """
-    count, n = x.shape
-    errors, slopes = np.zeros((count, n, n)), np.zeros((count, n, n))
-    size = np.zeros(n)
-    mean_x, mean_y, sxx, sxy, error = (np.zeros((count, n)) for _ in range(5))
+    n, count = x.shape
+    errors, slopes = np.zeros((n, n, count)), np.zeros((n, n, count))
+    starts = np.array([0, *range(least_period, n - least_period + 1)])
+    mean_x, mean_y, sxx, sxy, error, slope = (np.zeros((len(starts), count)) for _ in range(6))
     for j in range(n):
-        started = slice(0, j + 1)
-        dx, dy, m = x[:, j, None] - mean_x[:, started], y[:, j, None] - mean_y[:, started], size[started]
-        wide = sxx[:, started] > 0
-        safe = np.where(wide, sxx[:, started], 1.0)
-        slope = np.where(wide, sxy[:, started] / safe, 0.0)
+        begun = int(np.searchsorted(starts, j, side="right"))
+        m = (j - starts[:begun])[:, None].astype(float)
+        dx, dy = x[j] - mean_x[:begun], y[j] - mean_y[:begun]
         # A new point's distance from the line so far, against how well the line is known there.
-        known = 1 + 1 / np.maximum(m, 1) + np.where(wide, dx ** 2 / safe, np.inf)
-        error[:, started] += np.where(m > 0, (dy - slope * dx) ** 2 / known, 0.0)
-        share = m / (m + 1)
-        sxx[:, started] += share * dx ** 2
-        sxy[:, started] += share * dx * dy
-        mean_x[:, started] += dx / (m + 1)
-        mean_y[:, started] += dy / (m + 1)
-        size[started] += 1
-        errors[:, started, j] = error[:, started]
-        slopes[:, started, j] = np.where(sxx[:, started] > 0, sxy[:, started] / np.where(sxx[:, started] > 0, sxx[:, started], 1.0), 0.0)
+        # Two points are needed to know it at all.
+        lines = int((m >= 2).sum())
+        near = dx[:lines]
+        known = 1 + 1 / m[:lines] + near ** 2 / sxx[:lines]
+        error[:lines] += (dy[:lines] - slope[:lines] * near) ** 2 / known
+        moved = m / (m + 1) * dx
+        sxx[:begun] += moved * dx
+        sxy[:begun] += moved * dy
+        mean_x[:begun] += dx / (m + 1)
+        mean_y[:begun] += dy / (m + 1)
+        lines = int((m >= 1).sum())
+        slope[:lines] = sxy[:lines] / sxx[:lines]
+        errors[starts[:begun], j] = error[:begun]
+        slopes[starts[:begun], j] = slope[:begun]
     return errors, slopes
 
 
-def best_periods(errors: np.ndarray, variation: np.ndarray, least_period: int = LEAST_PERIOD) -> list[list[int]]:
-    """The first points of each series' best periods, of all possible cuts.
+def best_periods(errors: np.ndarray, variation: np.ndarray, least_period: int = LEAST_PERIOD) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Series and the first points of their best periods, of all possible cuts, by number of periods.
 
     Best is the smallest n ln(E / n) + 3 k ln(n) for k periods with squared error E; then fewer periods
     count, then earlier breaks. ``rest[k][i]`` is the least error of points i on in k periods. No cut
     into k periods can beat the score that k would have without any error, so the search ends there.
     """
-    count, n, _ = errors.shape
+    n, _, count = errors.shape
     floor = np.maximum(FLOOR * variation, np.finfo(float).tiny)
     penalty = 3 * np.log(n)
 
     def score(error: np.ndarray, k: int) -> np.ndarray:
         return n * np.log(np.maximum(error, floor) / n) + k * penalty
 
-    rest = [None, np.concatenate([errors[:, :, -1], np.full((count, 1), np.inf)], axis=1)]
-    rest[1][:, n - least_period + 1:] = np.inf
-    scores = [score(rest[1][:, 0], 1)]
+    rest = [None, np.concatenate([errors[:, -1], np.full((1, count), np.inf)])]
+    rest[1][n - least_period + 1:] = np.inf
+    scores = [score(rest[1][0], 1)]
     for k in range(2, n // least_period + 1):
         if (score(floor, k) > np.min(scores, axis=0) + TIE).all():
             break
-        least = np.full((count, n + 1), np.inf)
-        for i in range(n - k * least_period + 1):
-            ends = np.arange(i + least_period - 1, n - (k - 1) * least_period)
-            least[:, i] = (errors[:, i, ends] + rest[-1][:, ends + 1]).min(axis=1)
+        least = np.full((n + 1, count), np.inf)
+        for i in (0, *range(least_period, n - k * least_period + 1)):
+            first, last = i + least_period - 1, n - (k - 1) * least_period
+            least[i] = (errors[i, first:last] + rest[-1][first + 1:last + 1]).min(axis=0)
         rest.append(least)
-        scores.append(score(least[:, 0], k))
+        scores.append(score(least[0], k))
     scores = np.array(scores)
-    chosen = (scores <= scores.min(axis=0) + TIE).argmax(axis=0) + 1
-    found = []
-    for s in range(count):
-        k, i, spent, starts = int(chosen[s]), 0, 0.0, [0]
-        allowed = max(rest[k][s, 0], floor[s]) * np.exp((scores.min(axis=0)[s] + TIE - scores[k - 1, s]) / n)
-        for left in range(k - 1, 0, -1):
-            ends = np.arange(i + least_period - 1, n - left * least_period)
-            total = spent + errors[s, i, ends] + rest[left][s, ends + 1]
-            end = ends[np.argmax(total <= max(allowed, total.min()))]
-            spent += errors[s, i, end]
-            i = int(end) + 1
-            starts.append(i)
-        found.append(starts)
-    return found
-
-
-def _periods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    lowest = scores.min(axis=0)
+    chosen = (scores <= lowest + TIE).argmax(axis=0) + 1
+    for k in np.unique(chosen).tolist():
+        series = np.flatnonzero(chosen == k)
+        starts, spent = np.zeros((len(series), k), np.int64), np.zeros(len(series))
+        allowed = np.maximum(rest[k][0, series], floor[series]) * np.exp((lowest + TIE - scores[k - 1])[series] / n)
+        for at, left in enumerate(range(k - 1, 0, -1)):
+            ends = np.arange(least_period - 1, n - left * least_period)
+            total = spent[:, None] + errors[starts[:, at, None], ends, series[:, None]] + rest[left][ends + 1][:, series].T
+            total[ends < starts[:, at, None] + least_period - 1] = np.inf
+            end = (total <= np.maximum(allowed, total.min(axis=1))[:, None]).argmax(axis=1)
+            spent += errors[starts[:, at], ends[end], series]
+            starts[:, at + 1] = ends[end] + 1
+        yield series, starts
+
+
+def _periods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = batch["years"].map(len)
-        for n, alike in batch.groupby(lengths):
+        all_years, all_values = batch.column("years"), batch.column("values")
+        offsets = all_years.offsets.to_numpy() - all_years.offsets[0].as_py()
+        all_years, all_values = all_years.flatten().to_numpy(), all_values.flatten().to_numpy()
+        lengths = np.diff(offsets)
+        found = []
+        for n in np.unique(lengths).tolist():
+            alike = np.flatnonzero(lengths == n)
             step = max(1, STEP_CELLS // n ** 2)
-            for start in range(0, len(alike), step):
-                some = alike.iloc[start:start + step]
-                years, values = np.stack(some["years"]).astype(np.int64), np.stack(some["values"])
+            for some in (alike[start:start + step] for start in range(0, len(alike), step)):
+                points = offsets[some, None] + np.arange(n)
+                years, values = all_years[points].astype(np.int64), all_values[points]
                 constant = values.min(axis=1) == values.max(axis=1)
                 size = np.abs(values).max(axis=1, keepdims=True)
                 size[size == 0] = 1
                 y = values / size
                 y = np.where(constant[:, None], 0.0, y - y.mean(axis=1, keepdims=True))
-                errors, slopes = period_errors((years - years[:, :1]).astype(float), y)
-                rows = []
-                for s, starts in enumerate(best_periods(errors, (y ** 2).sum(axis=1))):
-                    starts = [0] if constant[s] else starts
-                    for first, end in zip(starts, [*starts[1:], n]):
-                        rows.append((*some.iloc[s][SERIES], years[s, first], years[s, end - 1], end - first,
-                                     slopes[s, first, end - 1] * size[s, 0]))
-                yield pd.DataFrame(rows, columns=[*SERIES, "first_year", "last_year", "n_years", "slope"])
+                x = (years - years[:, :1]).astype(float)
+                errors, slopes = period_errors(np.ascontiguousarray(x.T), np.ascontiguousarray(y.T))
+                # Without any error, a constant series is one period.
+                for series, starts in best_periods(errors, (y ** 2).sum(axis=1)):
+                    ends = np.append(starts[:, 1:], np.full((len(series), 1), n), axis=1) - 1
+                    at = np.repeat(series, starts.shape[1])
+                    starts, ends = starts.ravel(), ends.ravel()
+                    found.append((some[at], years[at, starts], years[at, ends], ends - starts + 1,
+                                  slopes[starts, ends, at] * size[at, 0]))
+        if found:
+            rows, first, last, count, slope = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name).take(pa.array(rows)) for name in SERIES), pa.array(first, pa.int32()),
+                 pa.array(last, pa.int32()), pa.array(count, pa.int64()), pa.array(slope)],
+                names=[*SERIES, "first_year", "last_year", "n_years", "slope"])
 
 
 def trend_periods(panel: DataFrame) -> DataFrame:
@@ -129,5 +144,5 @@ def trend_periods(panel: DataFrame) -> DataFrame:
     ``panel`` holds one value per country, indicator and year. Missing years are skipped. A series is
     worked on whole: its length is bounded by the calendar, and the search needs its square in memory.
     """
-    return series_points(panel, LEAST_YEARS).mapInPandas(
+    return series_points(panel, LEAST_YEARS).mapInArrow(
         _periods, "countrycode string, indicatorcode string, first_year int, last_year int, n_years bigint, slope double")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panel_analytics.operators.trends import FLOOR, trend_periods
+from panel_analytics.operators.trends import FLOOR, _periods, trend_periods
 
 
 def every_cut(years: list[int], values: list[float]) -> list[tuple]:
@@ -64,3 +66,17 @@ def test_breaks_equal_the_best_of_all_cuts(spark):
         assert [p[:3] for p in found[code]] == [p[:3] for p in periods], code
         assert [p[3] for p in found[code]] == pytest.approx([p[3] for p in periods], rel=1e-6, abs=1e-9 * max(map(abs, series[code][1]))), code
     assert len({len(periods) for periods in found.values()}) > 2
+
+
+def test_thousands_of_long_series_take_seconds():
+    count, n = 6_000, 40
+    values = np.random.default_rng(3).normal(size=count * n).cumsum()
+    offsets = pa.array(np.arange(count + 1) * n, pa.int32())
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(["AAA"] * count), pa.array([f"S{s}" for s in range(count)]),
+         pa.ListArray.from_arrays(offsets, pa.array(np.tile(np.arange(1970, 1970 + n), count), pa.int32())),
+         pa.ListArray.from_arrays(offsets, pa.array(values))], names=["countrycode", "indicatorcode", "years", "values"])
+    start = time.process_time()
+    found = pa.Table.from_batches(_periods(iter([batch])))
+    assert time.process_time() - start < 5
+    assert sum(found["n_years"].to_pylist()) == count * n
