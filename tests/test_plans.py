@@ -48,6 +48,17 @@ def test_lookup_filters_reach_the_scan(spark, small):
     assert "EqualTo(countrycode,WOA)" in text and "EqualTo(year,2010)" in text
 
 
+def _grouped_where_read(df) -> bool:
+    """Whether rows are grouped before the shuffle that gathers their series."""
+    above, _, below = _plan(df).partition("Exchange hashpartitioning(countrycode")
+    assert "HashAggregate" in above
+    return not below or "HashAggregate" in below
+
+
+def test_panel_holds_no_file_in_memory(spark, small):
+    assert not _grouped_where_read(report_jobs.clean_panel(spark, small))
+
+
 def _jobs_for(spark, n_countries):
     case = CorrelationCase("c", "T.X", ("P.A", "P.B"))
     codes = [f"C{i:02d}" for i in range(n_countries)]
