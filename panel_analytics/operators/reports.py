@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.panel import COUNTRY_HEADER, SERIES_HEADER, country_keys, is_value
+from ..operators.panel import COUNTRY_HEADER, KEY, SERIES_HEADER, by_series, country_keys, is_value
 from ..session import shared_dir
 
 SERIES_KEY = ["countrycode", "indicatorcode"]
@@ -155,23 +155,26 @@ def missing_value_report(indicators: DataFrame, country: DataFrame) -> DataFrame
         F.count(F.when(F.col("_ck").isNull(), one)).alias("n_unknown_country"))
 
 
+def repeated_keys(indicators: DataFrame) -> DataFrame:
+    """Keys held by more than one raw row; NULL parts are equal."""
+    return (by_series(indicators.select(*KEY)).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(*KEY))
+
+
 def duplicate_key_report(indicators: DataFrame) -> DataFrame:
     """Keys held by more than one raw row (NULL parts equal): exact repeats and value spread."""
-    key = ["countrycode", "indicatorcode", "year"]
     # Narrow to repeated keys first: only the three key columns are shuffled for
     # the full table; whole rows are shuffled for the few repeated keys only.
     # The repeated keys are checkpointed to the shared folder, then broadcast when
     # they fit, so the second pass filters the table where it lies.
     shared_dir(indicators.sparkSession)
-    repeated = (indicators.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(*[F.col(k).alias(f"_{k}") for k in key])
-                .checkpoint(eager=True))
-    cond = [indicators[k].eqNullSafe(F.col(f"_{k}")) for k in key]
+    repeated = repeated_keys(indicators).select(*[F.col(k).alias(f"_{k}") for k in KEY]).checkpoint(eager=True)
+    cond = [indicators[k].eqNullSafe(F.col(f"_{k}")) for k in KEY]
     candidates = indicators.join(repeated, cond, "left_semi")
     whole = candidates.groupBy(*indicators.columns).agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     valid = is_value(v)
-    return whole.groupBy(*key).agg(
+    return whole.groupBy(*KEY).agg(
         F.sum("_copies").alias("n_rows"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("n_exact"),
         F.count_distinct(F.when(valid, v)).alias("n_values"),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from panel_analytics.operators.reports import repeated_keys
 from panel_analytics.plans import (audit_jobs, catalog_jobs, correlation_jobs, ingest_jobs,
                                    regression_jobs, report_jobs)
 from panel_analytics.presets import CorrelationCase
+from panel_analytics.sources.tables import read_table
 
 from .helpers import country_frame, indicator_frame
 
@@ -59,6 +61,10 @@ def test_panel_holds_no_file_in_memory(spark, small):
     assert not _grouped_where_read(report_jobs.clean_panel(spark, small))
 
 
+def test_repeated_keys_hold_no_file_in_memory(spark, small):
+    assert not _grouped_where_read(repeated_keys(read_table(spark, small, "indicators")))
+
+
 def _jobs_for(spark, n_countries):
     case = CorrelationCase("c", "T.X", ("P.A", "P.B"))
     codes = [f"C{i:02d}" for i in range(n_countries)]
