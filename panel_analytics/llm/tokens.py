@@ -8,6 +8,8 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Characters on which Python's and the tokenizer's notions of white space differ.
@@ -20,8 +22,8 @@ _BYTE_CHARS = {b: 256 + at for at, b in enumerate(_HIDDEN)}
 _SPACE = chr(_BYTE_CHARS[32])
 # Distinct runs of punctuation whose ids are kept.
 _MARKS_REMEMBERED = 10_000
-# Texts handled at a time, in characters, so the piece lists of a batch stay small.
-_CHUNK_CHARS = 2_000_000
+# Texts handled at a time, in characters, so the pieces of a batch stay few.
+_CHUNK_CHARS = 6_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -89,24 +91,27 @@ class TextEncoder:
             self._marks[marks] = self._tokenize(marks)
         return ids + self._marks[marks]
 
-    def _cut(self, text: str) -> list[str] | None:
-        """Pieces whose ids joined are the text's, a leading space left off all but the first."""
-        if _DISPUTED.search(text) or any(s in text for s in self._special):
-            return None
-        if text[0].isspace() or text[-1].isspace() or "\n\n" in text or "  " in text or "\t" in text:
-            return None
-        return text.replace("\n", " \n").split(" ")
+    def _is_plain(self, text: str) -> bool:
+        """Whether single spaces and newlines part the text into pieces that can be encoded alone."""
+        if not text or _DISPUTED.search(text) or any(s in text for s in self._special):
+            return False
+        return not (text[0].isspace() or text[-1].isspace() or "\n\n" in text or "  " in text or "\t" in text)
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Have the ids of every piece at hand."""
+    def _learn(self, pieces: list[str]) -> None:
+        """Have the ids of every piece at hand; each piece is given once."""
         if len(self._known) > self._max:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         new = []
-        for piece in pieces.difference(known):
+        for piece in pieces:
+            if piece in known:
+                continue
             if piece in older:
                 known[piece] = older[piece]
                 continue
+            if self._splits_words and piece.isascii() and piece.isalpha():
+                known[piece] = self._tokenize(_SPACE + piece)
+                continue
             word = _WORD.fullmatch(piece) if self._splits_words else None
             if word:
                 known[piece] = self._encode_word(*word.groups())
@@ -119,16 +124,19 @@ class TextEncoder:
             known.update(zip(spaced, self._encode_spaced(spaced)))
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        cuts = [self._cut(text) if text else [] for text in texts]
-        self._learn(set().union(*(cut[1:] for cut in cuts if cut)))
-        get = self._known.__getitem__
-        for text, cut in zip(texts, cuts):
-            if cut is None:
-                yield self._encode([text])[0]
-            elif not cut:
-                yield b""
-            else:
-                yield self._encode(cut[:1])[0] + b"".join(map(get, cut[1:]))
+        plain = [self._is_plain(text) for text in texts]
+        # A text's first piece has no space before it. A newline opens the piece behind it.
+        cuts = [text.replace("\n", " \n").partition(" ") if is_plain else (text, "", "") for text, is_plain in zip(texts, plain)]
+        firsts = self._encode([first for first, _, _ in cuts])
+        pieces = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cuts], pa.large_string()), " ")
+        found = pieces.values.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        _, ends, joined = ids.buffers()
+        at = np.frombuffer(ends, np.int64)[pieces.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        for first, start, end in zip(firsts, at, at[1:]):
+            yield first + joined[start:end].to_pybytes() if end > start else first
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; none for NULL and empty texts."""
