@@ -111,8 +111,13 @@ def _encoded(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_for(vocabulary), np.array([end_id], code).tobytes()
         for batch in batches:
-            ids = [np.frombuffer(i, "<u4").astype(code).tobytes() + end for i in encoder.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            start, ids, held = 0, [], 0
+            for at, found in enumerate(encoder.encode(batch.column(1)), 1):
+                ids.append(np.frombuffer(found, "<u4").astype(code).tobytes() + end)
+                held += len(ids[-1])
+                if held > _BATCH_BYTES or at == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:at], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                    start, ids, held = at, [], 0
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col)).mapInArrow(encode, f"doc_id {kind}, ids binary")

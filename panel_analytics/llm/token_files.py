@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, id_col: str = "
             doc_ids, pending, size = [], [], 0
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 pending.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -12,18 +12,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Characters on which Python's and the tokenizer's notions of white space differ.
-_DISPUTED = re.compile("[\x1c-\x1f]")
-# A Latin word and the punctuation after it: two pre-tokens, so their ids need no search for others.
-_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# Starts a piece with no space before it. Texts that hold this character are encoded whole.
+_BARE = "\x1c"
+# White space on which a text can't be cut, or characters that are white space to some and not to others.
+_UNCUT = r"[\x1c-\x1f\t]|  |\n\n|\A[\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}]\z"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Punctuation behind a Latin letter always starts a pre-token, but for the apostrophe.
+_MARKED = rf"([{_LATIN}])([!-&(-/:-@\[-`{{-~])"
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as one from U+0100 on.
+_SPELLED = np.arange(256, dtype="<u2")
 _HIDDEN = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173)]
-_BYTE_CHARS = {b: 256 + at for at, b in enumerate(_HIDDEN)}
-_SPACE = chr(_BYTE_CHARS[32])
-# Distinct runs of punctuation whose ids are kept.
-_MARKS_REMEMBERED = 10_000
-# Texts handled at a time, in characters, so the pieces of a batch stay few.
-_CHUNK_CHARS = 6_000_000
+_SPELLED[_HIDDEN] = 256 + np.arange(len(_HIDDEN))
+_SPACE = chr(_SPELLED[32])
+_SPELLED[10] = 10  # parts the words of a list
+# Texts handled at a time, in bytes, so the pieces of a batch stay few.
+_CHUNK_BYTES = 6_000_000
+# Words given to the tokenizer at a time, since it takes over a kilobyte for each.
+_WORDS = 16_384
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,27 +41,31 @@ def tokenizer_json(path: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding each text whole.
 
-    A byte-level BPE encodes each pre-token alone, and a single space or newline between two
-    other characters always starts one. So the ids of a text are those of its space-separated
-    pieces in turn, and each distinct piece needs the tokenizer once. Texts with longer runs
-    of white space are encoded whole. Nothing is approximated.
+    A byte-level BPE encodes each pre-token alone. A single space or newline between two other
+    characters always starts one, and so does punctuation behind a Latin word. So the ids of a
+    text are those of its pieces in turn, and each distinct piece needs the tokenizer once. Texts
+    with longer runs of white space are encoded whole. Nothing is approximated.
 
-    Memory is bounded: pieces live in two generations of at most ``max_pieces`` each, and one
-    that is still in use moves to the younger before the older is dropped.
+    Memory is bounded: once more than ``max_pieces`` are known, those that no text has used since
+    the last time are forgotten. Pieces and ids are Arrow arrays, a few dozen bytes each.
     """
 
     def __init__(self, json: str, max_pieces: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(json)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = "|".join([_UNCUT, *map(re.escape, special)])
         self._max = max_pieces
         self._newline = self._encode(["\n"])[0]
-        self._model = self._tokenizer.model
         self._splits_words = (self._tokenizer.normalizer is None
                               and isinstance(self._tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel))
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
+        self._words = Tokenizer(self._tokenizer.model)  # for lists of words in the vocabulary's own characters
+        self._words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._used = np.zeros(0, bool)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -73,82 +82,73 @@ class TextEncoder:
         joined, starts = ids.tobytes(), np.append(0, ends[:-1] + 1)
         return [joined[s:e] for s, e in zip((4 * starts).tolist(), (4 * ends).tolist())]
 
-    def _tokenize(self, text: str) -> bytes:
-        """Ids of a single pre-token, given in the vocabulary's own characters."""
-        return array("I", [token.id for token in self._model.tokenize(text)]).tobytes()
-
-    def _encode_word(self, word: str, marks: str) -> bytes:
-        """Ids of a word with a space before it and punctuation behind it, each encoded once."""
-        ids = self._known.get(word) or self._older.get(word)
-        if ids is None:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
-            ids = self._known[word] = self._tokenize(_SPACE + spelled)
-        if not marks:
-            return ids
-        if marks not in self._marks:
-            if len(self._marks) >= _MARKS_REMEMBERED:
-                self._marks.clear()
-            self._marks[marks] = self._tokenize(marks)
-        return ids + self._marks[marks]
-
-    def _is_plain(self, text: str) -> bool:
-        """Whether single spaces and newlines part the text into pieces that can be encoded alone."""
-        if not text or _DISPUTED.search(text) or any(s in text for s in self._special):
-            return False
-        return not (text[0].isspace() or text[-1].isspace() or "\n\n" in text or "  " in text or "\t" in text)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Have the ids of every piece at hand; each piece is given once."""
-        if len(self._known) > self._max:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        new = []
-        for piece in pieces:
-            if piece in known:
-                continue
-            if piece in older:
-                known[piece] = older[piece]
-                continue
-            if self._splits_words and piece.isascii() and piece.isalpha():
-                known[piece] = self._tokenize(_SPACE + piece)
-                continue
-            word = _WORD.fullmatch(piece) if self._splits_words else None
-            if word:
-                known[piece] = self._encode_word(*word.groups())
-            else:
-                new.append(piece)
-        lines = [piece for piece in new if piece[:1] in ("", "\n")]
-        known.update(zip(lines, self._encode([piece or " " for piece in lines])))
-        if len(lines) < len(new):
-            spaced = [piece for piece in new if piece[:1] not in ("", "\n")]
-            known.update(zip(spaced, self._encode_spaced(spaced)))
-
-    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        plain = [self._is_plain(text) for text in texts]
-        # A text's first piece has no space before it. A newline opens the piece behind it.
-        cuts = [text.replace("\n", " \n").partition(" ") if is_plain else (text, "", "") for text, is_plain in zip(texts, plain)]
-        firsts = self._encode([first for first, _, _ in cuts])
-        pieces = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cuts], pa.large_string()), " ")
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each Latin word with a space before it, which are single pre-tokens."""
+        raw = np.frombuffer("\n".join(words.to_pylist()).encode(), np.uint8)
+        spelled = _SPACE + _SPELLED[raw].tobytes().decode("utf-16-le").replace("\n", "\n" + _SPACE)
+        found, = self._words.encode_batch_fast([spelled], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = 4 * np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _encode_others(self, pieces: list[str]) -> pa.Array:
+        bare = [at for at, piece in enumerate(pieces) if piece[:1] in ("", "\n", _BARE)]
+        ids = dict(zip(bare, self._encode([pieces[at].removeprefix(_BARE) if pieces[at] else " " for at in bare])))
+        if len(bare) < len(pieces):
+            spaced = [at for at in range(len(pieces)) if at not in ids]
+            ids.update(zip(spaced, self._encode_spaced([pieces[at] for at in spaced])))
+        return pa.array([ids[at] for at in range(len(pieces))], pa.large_binary())
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of every piece lie in ``_ids``, once new ones are encoded; each piece is given once."""
+        if len(self._pieces) > self._max:
+            self._pieces, self._ids = self._pieces.filter(pa.array(self._used)), self._ids.filter(pa.array(self._used))
+            self._used = np.zeros(len(self._pieces), bool)
+        places = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            is_word = np.zeros(len(new), bool)
+            if self._splits_words:
+                is_word = pc.match_substring_regex(pieces.take(pa.array(new)), rf"\A[{_LATIN}]+\z").to_numpy(zero_copy_only=False)
+            words, others = pieces.take(pa.array(new[is_word])), pieces.take(pa.array(new[~is_word]))
+            places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+            found = [self._encode_words(words[at:at + _WORDS]) for at in range(0, len(words), _WORDS)]
+            self._ids = pa.concat_arrays([self._ids, *found, self._encode_others(others.to_pylist())])
+            self._pieces = pa.concat_arrays([self._pieces, words, others])
+            self._used = np.append(self._used, np.zeros(len(new), bool))
+        self._used[places] = True
+        return places
+
+    def _encode_some(self, texts: pa.Array) -> Iterator[bytes]:
+        is_uncut = pc.match_substring_regex(texts, self._uncut)
+        uncut = (self._encode([text])[0] for text in texts.filter(is_uncut).to_pylist())  # one at a time, to save memory
+        bare, joint = pa.scalar(_BARE, pa.large_string()), pa.scalar("", pa.large_string())
+        cut = pc.binary_join_element_wise(bare, texts.filter(pc.invert(is_uncut)), joint)
+        cut = pc.replace_substring(cut, "\n", " \n")  # a newline opens the piece behind it
+        if self._splits_words:
+            cut = pc.replace_substring_regex(cut, _MARKED, rf"\1 {_BARE}\2")
+        pieces = pc.split_pattern(cut, " ")
         found = pieces.values.dictionary_encode()
-        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(found.indices)
+        places = self._places(found.dictionary)
+        ids = self._ids.take(pa.array(places[found.indices.to_numpy()]))
         _, ends, joined = ids.buffers()
-        at = np.frombuffer(ends, np.int64)[pieces.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
-        for first, start, end in zip(firsts, at, at[1:]):
-            yield first + joined[start:end].to_pybytes() if end > start else first
+        at = np.frombuffer(ends, np.int64)[pieces.offsets.to_numpy()].tolist() if len(ids) else [0]
+        spans = zip(at, at[1:])
+        for whole in is_uncut.to_pylist():
+            if whole:
+                yield next(uncut)
+            else:
+                start, end = next(spans)
+                yield joined[start:end].to_pybytes() if end > start else b""
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; none for NULL and empty texts."""
-        some: list[str] = []
-        chars = 0
-        for text in texts:
-            some.append(text or "")
-            chars += len(some[-1])
-            if chars > _CHUNK_CHARS:
-                yield from self._encode_some(some)
-                some, chars = [], 0
-        yield from self._encode_some(some)
+        if not isinstance(texts, pa.Array):
+            texts = pa.array(texts, pa.large_string())
+        chunk = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+        starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from self._encode_some(texts[start:end].cast(pa.large_string()).fill_null(""))
 
 
 _encoders: dict[int, TextEncoder] = {}
@@ -156,6 +156,7 @@ _encoders: dict[int, TextEncoder] = {}
 
 def encoder_for(json: str) -> TextEncoder:
     """The encoder of this worker process, kept between tasks."""
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this process left behind
     key = hash(json)
     if key not in _encoders:
         _encoders[key] = TextEncoder(json)

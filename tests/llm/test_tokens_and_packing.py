@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +33,20 @@ def test_special_strings_are_encoded_as_the_tokenizer_does():
     assert np.frombuffer(next(ENCODER.encode([text])), "<u4").tolist() == ids_of(text)
 
 
+def test_remembered_words_take_little_memory():
+    encoder, words = TextEncoder(tokenizer_json()), 40_000
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = " ".join(str(n).translate(letters) for n in range(100_000, 100_000 + words))
+    next(encoder.encode(["warm up"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in encoder.encode([text]):
+        pass
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 100 * words
+
+
 def test_blocks_hold_ids_of_every_byte_length():
     ids = np.concatenate([np.repeat(np.arange(70_000), 1), np.zeros(5)]).astype("<u4")
     names, counts, back = token_files.unpack_block(token_files.pack_block([None, 7], [5, len(ids) - 5], ids))
