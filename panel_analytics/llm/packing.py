@@ -53,13 +53,14 @@ class ShardIndex:
         self.weights = np.repeat(rarity, held) * times * (_SATURATION + 1) / (times + norm[self.docs])
         self.spans = np.repeat(np.stack([starts, starts + held], axis=1), held, axis=0)
         self.count = count
-        # The postings again, by document and falling weight: a document's telling terms come first.
-        self.by_doc = np.lexsort((-self.weights, self.docs))
+        # The postings again, by document. Small numbers sort much faster.
+        self.by_doc = np.argsort(self.docs.astype(np.min_scalar_type(count)), kind="stable")
         self.first = np.searchsorted(self.docs[self.by_doc], np.arange(count + 1))
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 of every document for the terms that tell most about ``doc``."""
-        mine = self.by_doc[self.first[doc]:self.first[doc + 1]][:_QUERY_TERMS]
+        mine = self.by_doc[self.first[doc]:self.first[doc + 1]]
+        mine = mine[np.argsort(-self.weights[mine], kind="stable")[:_QUERY_TERMS]]
         spans = [slice(a, b) for a, b in self.spans[mine].tolist()]
         if not spans:
             return np.zeros(self.count)

@@ -47,6 +47,15 @@ def test_remembered_words_take_little_memory():
     assert held < 100 * words
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    encoder, given = TextEncoder(tokenizer_json()), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: given.extend(words.to_pylist()) or encode(words))
+    text = "so house, house. house! house (house) été; été"
+    assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == ids_of(text)
+    assert sorted(given) == ["house", "été"]
+
+
 def test_blocks_hold_ids_of_every_byte_length():
     ids = np.concatenate([np.repeat(np.arange(70_000), 1), np.zeros(5)]).astype("<u4")
     names, counts, back = token_files.unpack_block(token_files.pack_block([None, 7], [5, len(ids) - 5], ids))
